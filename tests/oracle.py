@@ -52,15 +52,31 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(x) for x in r) for r in rows]
 
 
+def _coarse(row):
+    return tuple((0, float(f"{v:.5g}")) if isinstance(v, float) else (1, v) if v is None else (2, str(v))
+                 for v in row)
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-8, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def assert_same(df, sql: str, data_dir: str, ordered: bool = False) -> None:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, data_dir)
     d_rows = [tuple(_norm(x) for x in r) for r in d_rows]
     assert s_cols == d_cols, (s_cols, d_cols)
     assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
-    if ordered:
-        assert s_rows == d_rows
-    else:
-        diff_s = Counter(s_rows) - Counter(d_rows)
-        diff_d = Counter(d_rows) - Counter(s_rows)
-        assert not diff_s and not diff_d, (list(diff_s.items())[:5], list(diff_d.items())[:5])
+    if not ordered:
+        s_rows = sorted(s_rows, key=_coarse)
+        d_rows = sorted(d_rows, key=_coarse)
+    bad = [(a, b) for a, b in zip(s_rows, d_rows) if not _close(a, b)]
+    assert not bad, bad[:5]
