@@ -27,7 +27,7 @@ def assemble(df: DataFrame, columns: Sequence[Column], names: Sequence[str], lab
 
 
 def cross_validate(estimator: Estimator, grid: list, evaluator: Evaluator, train: DataFrame,
-                   fold_col: str = "fold", folds: int = 5, parallelism: int = 4):
+                   fold_col: str = "fold", folds: int = 5, parallelism: int = 8):
     """Score every setting by k-fold CV on ``train`` and refit the best.
 
     Returns the fitted CrossValidatorModel; ``avgMetrics`` follows ``grid``.

@@ -101,14 +101,16 @@ def gem_lasso_cv(spark: SparkSession, root: str, n_alphas: int = 10) -> DataFram
     top = wide.agg(*[F.abs(F.covar_pop(F.col("_f")[i], F.col("label"))).alias(f"c{i}") for i in range(len(names))]).first()
     alpha_max = max(top)
     alphas = [alpha_max * 10 ** (-3 * i / (n_alphas - 1)) for i in range(n_alphas)]
-    lasso = LinearRegression(elasticNetParam=1.0, standardization=False, maxIter=200, tol=1e-8)
+    # The normal-equation solver makes one pass for the Gram matrix and runs
+    # the L1 iterations on that small matrix, so each fit costs one scan.
+    lasso = LinearRegression(elasticNetParam=1.0, standardization=False, solver="normal", maxIter=200,
+                             tol=1e-8)
     grid = ParamGridBuilder().addGrid(lasso.regParam, alphas).build()
     evaluator = RegressionEvaluator(metricName="mse")
     cv = md.cross_validate(lasso, grid, evaluator, data)
     rows = []
     for alpha, mse in zip(alphas, cv.avgMetrics):
-        full = LinearRegression(elasticNetParam=1.0, standardization=False, maxIter=200, tol=1e-8,
-                                regParam=alpha).fit(data)
+        full = lasso.copy({lasso.regParam: alpha}).fit(data)
         nonzero = int(sum(1 for c in full.coefficients if abs(c) > 0))
         rows.append((alpha, math.sqrt(mse), nonzero))
     data.unpersist()
@@ -141,7 +143,7 @@ def gem_tree_grid_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _candidates():
-    logistic = LogisticRegression(regParam=0.0, maxIter=100, tol=1e-6)
+    logistic = LogisticRegression(regParam=0.0, maxIter=50, tol=1e-5)
     tree = DecisionTreeClassifier(impurity="gini", seed=SEED)
     forest = RandomForestClassifier(featureSubsetStrategy="sqrt", seed=SEED)
     return [

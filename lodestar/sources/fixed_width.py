@@ -18,8 +18,10 @@ def infer_spans(lines: DataFrame, max_width: int = 1024) -> list[tuple[int, int]
     field. The occupancy of every line is OR-ed in one distributed aggregate
     of bit masks, so the whole file is considered, not a sample.
     """
-    words = (max_width + WORD_BITS - 1) // WORD_BITS
     value = F.col("value")
+    longest = lines.agg(F.max(F.length(value))).first()[0] or 0
+    max_width = min(max_width, longest)
+    words = max(1, (max_width + WORD_BITS - 1) // WORD_BITS)
 
     def mask(word: int):
         positions = F.sequence(F.lit(word * WORD_BITS + 1), F.lit((word + 1) * WORD_BITS))
