@@ -38,23 +38,30 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(UNB, 0)
     local = {}
+    cols = [F.row_number().over(w).alias("_rn")]
     for name, expr in sums.items():
         local[name] = f"_ls_{name}"
-        df = df.withColumn(local[name], F.coalesce(F.sum(expr).over(upto), F.lit(0)))
+        cols.append(F.coalesce(F.sum(expr).over(upto), F.lit(0)).alias(local[name]))
     for name, expr in maxes.items():
         local[name] = f"_lm_{name}"
-        df = df.withColumn(local[name], F.max(expr).over(upto))
-    summary_aggs = [F.coalesce(F.sum(e), F.lit(0)).alias(f"_bt_{n}") for n, e in sums.items()]
-    summary_aggs += [F.max(e).alias(f"_bm_{n}") for n, e in maxes.items()]
+        cols.append(F.max(expr).over(upto).alias(local[name]))
+    if history is not None:
+        col, k = history
+        cols.append(F.count(F.lit(1)).over(w.rowsBetween(UNB, Window.unboundedFollowing)).alias("_bn"))
+        cols.append(F.collect_list(col).over(w.rowsBetween(-k, 0)).alias("_local_recent"))
+    # All local running values come from one sort of each (key, bucket).
+    df = df.select("*", *cols)
+    # The per-bucket summary is read off the windowed rows (the running value
+    # at the last row is the bucket total), so both branches share one shuffle
+    # of the input and the summary needs no shuffle of its own.
+    summary_aggs = [F.max_by(F.col(local[n]), F.col("_rn")).alias(f"_bt_{n}") for n in sums]
+    summary_aggs += [F.max(F.col(local[n])).alias(f"_bm_{n}") for n in maxes]
     if history is not None:
         col, k = history
-        df = df.withColumn("_rn", F.row_number().over(w)).withColumn(
-            "_bn", F.count(F.lit(1)).over(w.rowsBetween(UNB, Window.unboundedFollowing)))
-        df = df.withColumn("_local_recent", F.collect_list(col).over(w.rowsBetween(-k, 0)))
         summary_aggs.append(F.array_sort(F.collect_list(F.when(
             F.col("_rn") > F.col("_bn") - k, F.struct(F.col("_rn"), F.col(col).alias("v"))))).alias("_tail"))
     if not summary_aggs:
-        return df.drop("_bucket")
+        return df.drop("_bucket", "_rn")
     summary = df.groupBy(*part).agg(*summary_aggs)
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(UNB, -1)
     prefix_cols = [F.sum(f"_bt_{n}").over(before).alias(f"_pt_{n}") for n in sums]
@@ -76,8 +83,8 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
         full = F.concat(F.coalesce(F.col("_ctx"), F.array().cast(f"array<{df.schema[col].dataType.simpleString()}>")),
                         F.col("_local_recent"))
         out = out.withColumn(f"{col}_recent", _last(full, k + 1))
-        drop += ["_rn", "_bn", "_local_recent", "_ctx"]
-    return out.drop(*drop, "_bucket")
+        drop += ["_bn", "_local_recent", "_ctx"]
+    return out.drop(*drop, "_bucket", "_rn")
 
 
 def _last(arr: Column, k: int) -> Column:
