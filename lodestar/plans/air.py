@@ -242,3 +242,24 @@ SELECT station_id, CAST(date_trunc('month', obs_ts) AS DATE) AS month, COUNT(*)
        MAX(co) FILTER (WHERE co >= 0) AS max_co
 FROM {PARSED_SQL} GROUP BY 1, 2
 """
+
+
+def co_station_daily_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Daily data quality per station: readings, valid readings, missing
+    (sentinel) readings and their share, and the highest valid CO."""
+    rows = parsed(spark, root)
+    valid = F.col("co") >= 0
+    out = rows.groupBy("station_id", F.to_date("obs_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(valid).alias("valid"),
+        F.count_if(F.col("co") == SENTINEL).alias("missing"),
+        F.max(F.when(valid, F.col("co"))).alias("max_co"))
+    return out.withColumn("missing_share", F.col("missing") / F.col("readings"))
+
+
+CO_STATION_DAILY_PROFILE_SQL = f"""
+SELECT station_id, CAST(obs_ts AS DATE) AS day, COUNT(*) AS readings,
+       COUNT(*) FILTER (WHERE co >= 0) AS valid, COUNT(*) FILTER (WHERE co = -200) AS missing,
+       MAX(co) FILTER (WHERE co >= 0) AS max_co,
+       CAST(COUNT(*) FILTER (WHERE co = -200) AS DOUBLE) / COUNT(*) AS missing_share
+FROM {PARSED_SQL} GROUP BY 1, 2
+"""

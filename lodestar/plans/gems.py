@@ -153,3 +153,22 @@ def gem_train_test_split(spark: SparkSession, root: str, test_share: float = 0.2
                          seed: int = 42) -> DataFrame:
     """Repeatable train/test assignment from a hash of listing id and seed."""
     return rs.hash_split(listings(spark, root).select("listing_id"), "listing_id", test_share, seed)
+
+
+def gem_price_by_clarity_box(spark: SparkSession, root: str) -> DataFrame:
+    """Per clarity level, box-plot statistics of price (quartiles, whiskers
+    at the last price within 1.5 IQR, outlier count)."""
+    g = listings(spark, root).filter(F.col("clarity").isNotNull())
+    return st.box_stats(g, ["clarity"], "price")
+
+
+GEM_PRICE_BY_CLARITY_BOX_SQL = f"""
+WITH v AS (SELECT clarity, CAST(price AS DOUBLE) AS x FROM {LISTINGS_SQL} WHERE clarity IS NOT NULL),
+q AS (SELECT clarity, COUNT(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY clarity)
+SELECT q.clarity, n, q1, median, q3, q3 - q1 AS iqr,
+       MIN(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       MAX(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       COUNT(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN v ON v.clarity = q.clarity GROUP BY q.clarity, n, q1, median, q3
+"""

@@ -12,6 +12,7 @@ CASES = [
     (air.co_rolling_mean_std, air.CO_ROLLING_MEAN_STD_SQL),
     (air.co_trend_runs, air.CO_TREND_RUNS_SQL),
     (air.co_monthly_station_series, air.CO_MONTHLY_STATION_SERIES_SQL),
+    (air.co_station_daily_profile, air.CO_STATION_DAILY_PROFILE_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (gems.gem_carat_price_spearman, gems.GEM_CARAT_PRICE_SPEARMAN_SQL, False),
     (gems.gem_price_label, gems.GEM_PRICE_LABEL_SQL, False),
     (gems.gem_feature_table, gems.GEM_FEATURE_TABLE_SQL, False),
+    (gems.gem_price_by_clarity_box, gems.GEM_PRICE_BY_CLARITY_BOX_SQL, False),
     (books.book_between_markers, books.BOOK_BETWEEN_MARKERS_SQL, False),
     (books.book_word_counts, books.BOOK_WORD_COUNTS_SQL, False),
     (books.book_top_words, books.BOOK_TOP_WORDS_SQL, True),
