@@ -143,7 +143,7 @@ def gem_tree_grid_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _candidates():
-    logistic = LogisticRegression(regParam=0.0, maxIter=50, tol=1e-5)
+    logistic = LogisticRegression(regParam=0.0, maxIter=25, tol=1e-4)
     tree = DecisionTreeClassifier(impurity="gini", seed=SEED)
     forest = RandomForestClassifier(featureSubsetStrategy="sqrt", seed=SEED)
     return [
