@@ -71,3 +71,34 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
     from pyspark.sql import Window
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def row_index(df: DataFrame, order: Sequence[Column], bucket: Column, name: str = "row_index") -> DataFrame:
+    """A global 0-based row number in ``order`` (which must break ties).
+
+    ``bucket`` is a coarse, non-decreasing function of the order (a day, a
+    key range): rows are numbered inside each bucket and shifted by the sizes
+    of earlier buckets, so no single task sorts the whole table.
+    """
+    from . import series
+    return series.positions(df, [], order, bucket, "_pos").withColumn(
+        name, F.col("_pos") - 1).drop("_pos")
+
+
+def slice_rows(df: DataFrame, order: Sequence[Column], bucket: Column, start: int = 0,
+               stop: int | None = None, step: int = 1) -> DataFrame:
+    """Rows at positions ``start, start + step, ...`` below ``stop`` in order."""
+    idx = row_index(df, order, bucket, "_idx")
+    keep = (F.col("_idx") >= start) & (((F.col("_idx") - start) % step) == 0)
+    if stop is not None:
+        keep = keep & (F.col("_idx") < stop)
+    return idx.filter(keep).drop("_idx")
+
+
+def head_tail(df: DataFrame, n: int, by: Sequence[str], ascending: bool = True,
+              from_end: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows ordered by ``by``, via a per-partition
+    top-n; ``by`` should break ties."""
+    asc = ascending != from_end
+    order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_first() for c in by]
+    return df.orderBy(*order).limit(n)

@@ -87,6 +87,13 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
     return out.drop(*drop, "_bucket", "_rn")
 
 
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+              name: str = "pos") -> DataFrame:
+    """1-based position of each row within its key (or the whole table when
+    ``keys`` is empty), in ``order``, without sorting a key in one task."""
+    return scan(df, keys, order, bucket, sums={name: F.lit(1).cast("long")})
+
+
 def _last(arr: Column, k: int) -> Column:
     """The last ``k`` elements of an array (all of it when shorter)."""
     return F.slice(arr, F.greatest(F.size(arr) - k + 1, F.lit(1)), k)
