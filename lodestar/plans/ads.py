@@ -34,7 +34,8 @@ def ad_click_interval_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 AD_CLICK_INTERVAL_JOIN_SQL = """
-SELECT i.ad_id, i.impression_ts, c.click_id, c.click_ts
+SELECT i.ad_id, i.impression_ts AT TIME ZONE 'UTC' AS impression_ts, c.click_id,
+       c.click_ts AT TIME ZONE 'UTC' AS click_ts
 FROM ad_impressions i LEFT JOIN ad_clicks c
   ON c.ad_id = i.ad_id AND c.click_ts >= i.impression_ts
  AND c.click_ts <= i.impression_ts + INTERVAL 1 HOUR

@@ -98,7 +98,7 @@ SELECT station_id, {OBS_TS_SQL} AS obs_ts,
     f"  CASE WHEN {_num_sql(c)} = -200 THEN NULL ELSE {_num_sql(c)} END AS {o}"
     for c, o in (("co_gt", "co"), ("nox_gt", "nox"), ("temp_c", "temp_c"),
                  ("rel_humidity", "rel_humidity"))) + f""",
-  ingest_ts
+  ingest_ts AT TIME ZONE 'UTC' AS ingest_ts
 FROM (SELECT DISTINCT * FROM air_readings) WHERE {OBS_TS_SQL} IS NOT NULL
 """
 
