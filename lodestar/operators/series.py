@@ -71,8 +71,15 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
         recent = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(-k, -1)
         tails = F.flatten(F.collect_list(F.transform("_tail", lambda e: e["v"])).over(recent))
         prefix_cols.append(_last(tails, k).alias("_ctx"))
-    prefix = summary.select(*part, *prefix_cols)
-    out = df.join(prefix, part, "left")
+    prefix = summary.select(*[F.col(c).alias(f"_j{i}") for i, c in enumerate(part)], *prefix_cols)
+    # A null-safe condition keeps rows with NULL keys and, unlike '=', adds no
+    # inferred NOT NULL filter to one branch only; both branches then stay
+    # identical below the window and share a single shuffle of the input.
+    cond = None
+    for i, c in enumerate(part):
+        eq = F.col(c).eqNullSafe(F.col(f"_j{i}"))
+        cond = eq if cond is None else cond & eq
+    out = df.join(prefix, cond, "left").drop(*[f"_j{i}" for i in range(len(part))])
     for n in sums:
         out = out.withColumn(n, F.coalesce(F.col(f"_pt_{n}"), F.lit(0)) + F.col(local[n]))
     for n in maxes:
