@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 
 def distinct_rows(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:
-    """Drop repeated rows; when rows equal in ``key`` are known to be copies,
-    hashing that key alone is enough."""
-    if key is None:
-        return df.dropDuplicates()
-    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
+    """Drop repeated rows.
+
+    With ``key``, rows equal in the key are known to be copies of each other,
+    so de-duplicating whole rows gives the same result. Whole rows are used
+    either way: grouping on every column cannot be narrowed by column pruning,
+    so several branches of one plan that start from the same table keep an
+    identical de-duplication step and Spark reuses its shuffle.
+    """
+    return df.dropDuplicates()
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
