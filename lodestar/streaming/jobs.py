@@ -312,3 +312,17 @@ def line_word_counts(lines: DataFrame) -> DataFrame:
     """Running token counts over text lines (split on single spaces)."""
     words = lines.select(F.explode(F.split("value", " ", -1)).alias("word")).filter(F.col("word") != "")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+# ---------------------------------------------------------------- generic windows
+
+def windowed_sum(rows: DataFrame, ts: str, value: str, size: str, slide: str | None = None,
+                 delay: str | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum of ``value`` in epoch-aligned ``[start, end)`` windows of ``ts``,
+    tumbling or sliding by ``slide``; with ``delay`` a watermark closes
+    windows and drops rows that arrive later than that."""
+    src = rows.withWatermark(ts, delay) if delay else rows
+    win = F.window(ts, size, slide) if slide else F.window(ts, size)
+    agg = src.groupBy(win, *keys).agg(F.sum(value).alias("total"))
+    return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      *keys, "total")

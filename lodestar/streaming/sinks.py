@@ -63,3 +63,9 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
         for op in progress.get("stateOperators", []):
             total += int(op.get("numRowsDroppedByWatermark", 0))
     return total
+
+
+def to_memory(df: DataFrame, name: str, mode: str = "append") -> StreamingQuery:
+    """Run a stream into an in-memory table queryable as ``name`` (small
+    results and tests only: the table lives on the driver)."""
+    return df.writeStream.format("memory").queryName(name).outputMode(mode).start()
