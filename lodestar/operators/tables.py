@@ -40,7 +40,8 @@ def _point(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
 
 
-def _replace(spark: SparkSession, name: str, new_rows: DataFrame, root: str) -> None:
+def replace_rows(spark: SparkSession, name: str, new_rows: DataFrame, root: str) -> None:
+    """Write ``new_rows`` as the table's next version and repoint the table."""
     path = os.path.join(root, f"v-{uuid.uuid4().hex[:12]}")
     new_rows.write.mode("errorifexists").parquet(path)
     _point(spark, name, path)
@@ -65,13 +66,13 @@ def update_rows(spark: SparkSession, name: str, assignments: Mapping[str, Column
          if c in assignments else F.col(c))
         for c in current.columns
     ]
-    _replace(spark, name, current.select(*projected), root)
+    replace_rows(spark, name, current.select(*projected), root)
 
 
 def delete_rows(spark: SparkSession, name: str, where: Column, root: str) -> None:
     """Remove rows where ``where`` is true; rows where it is NULL stay."""
     current = spark.table(name)
-    _replace(spark, name, current.filter(~F.coalesce(where, F.lit(False))), root)
+    replace_rows(spark, name, current.filter(~F.coalesce(where, F.lit(False))), root)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

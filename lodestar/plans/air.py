@@ -87,7 +87,7 @@ def air_clean_load(spark: SparkSession, root: str, table: str = "air_clean",
     bad.write.mode("append").parquet(f"{base}/quarantine")
     if not tbl.table_exists(spark, table):
         tbl.create_table(spark, table, good.schema, base)
-    tbl._replace(spark, table, good, base)
+    tbl.replace_rows(spark, table, good, base)
     typed.unpersist()
     return spark.table(table)
 

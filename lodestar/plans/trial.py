@@ -178,8 +178,7 @@ def trial_resample_rows(spark: SparkSession, root: str, n: int = 5, seed: int =
 def trial_standardize(spark: SparkSession, root: str) -> DataFrame:
     """z-scores of age and duration from whole-table moments."""
     df = reports(spark, root).select("report_id", "age", "duration")
-    out = st.standardize(df, "report_id", ["age", "duration"])
-    return out.withColumnRenamed("z_age", "z_age").withColumnRenamed("z_duration", "z_duration")
+    return st.standardize(df, "report_id", ["age", "duration"])
 
 
 TRIAL_STANDARDIZE_SQL = f"""
