@@ -34,3 +34,12 @@ def test_chunked_files(spark, tmp_path):
         assert all(n == 250 for _, n in chunks[:-1]) and 0 < chunks[-1][1] <= 250
     files = [f for d, _, fs in os.walk(out) for f in fs if f.endswith(".csv")]
     assert len(files) == len(counts)
+
+
+def test_json_sink_keeps_structs(spark, tmp_path):
+    df = spark.createDataFrame([(1, (2, "a"))], "id long, w struct<n:long,s:string>")
+    out = str(tmp_path / "j")
+    sinks.write_json(df, out, files=1)
+    back = spark.read.schema("id long, w struct<n:long,s:string>").json(out)
+    assert back.collect() == df.collect()
+    assert len([f for f in os.listdir(out) if f.endswith(".json")]) == 1
