@@ -179,7 +179,7 @@ def game_corr_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _corr_sql(a: str, b: str) -> str:
-    n = f"regr_count({b}, {a})"
+    n = f"CAST(regr_count({b}, {a}) AS BIGINT)"
     sxx, syy, sxy = f"regr_sxx({b}, {a})", f"regr_syy({b}, {a})", f"regr_sxy({b}, {a})"
     r = f"CASE WHEN {n} >= 2 AND {sxx} > 0 AND {syy} > 0 THEN {sxy} / sqrt({sxx} * {syy}) END"
     if a == b:

@@ -65,9 +65,9 @@ grid AS (SELECT t.treatment, p.pain FROM (SELECT DISTINCT treatment FROM v) t,
 cells AS (SELECT g.treatment, g.pain, COUNT(v.treatment) AS count FROM grid g
           LEFT JOIN v ON v.treatment = g.treatment AND v.pain = g.pain GROUP BY 1, 2)
 SELECT * FROM cells
-UNION ALL SELECT treatment, 'All', SUM(count) FROM cells GROUP BY treatment
-UNION ALL SELECT 'All', pain, SUM(count) FROM cells GROUP BY pain
-UNION ALL SELECT 'All', 'All', COALESCE(SUM(count), 0) FROM cells
+UNION ALL SELECT treatment, 'All', CAST(SUM(count) AS BIGINT) FROM cells GROUP BY treatment
+UNION ALL SELECT 'All', pain, CAST(SUM(count) AS BIGINT) FROM cells GROUP BY pain
+UNION ALL SELECT 'All', 'All', CAST(COALESCE(SUM(count), 0) AS BIGINT) FROM cells
 """
 
 
@@ -87,9 +87,9 @@ cells AS (SELECT g.treatment, g.sex, g.pain, COUNT(v.treatment) AS count FROM gr
           LEFT JOIN v ON v.treatment = g.treatment AND v.sex = g.sex AND v.pain = g.pain
           GROUP BY 1, 2, 3)
 SELECT * FROM cells
-UNION ALL SELECT treatment, sex, 'All', SUM(count) FROM cells GROUP BY treatment, sex
-UNION ALL SELECT 'All', 'All', pain, SUM(count) FROM cells GROUP BY pain
-UNION ALL SELECT 'All', 'All', 'All', COALESCE(SUM(count), 0) FROM cells
+UNION ALL SELECT treatment, sex, 'All', CAST(SUM(count) AS BIGINT) FROM cells GROUP BY treatment, sex
+UNION ALL SELECT 'All', 'All', pain, CAST(SUM(count) AS BIGINT) FROM cells GROUP BY pain
+UNION ALL SELECT 'All', 'All', 'All', CAST(COALESCE(SUM(count), 0) AS BIGINT) FROM cells
 """
 
 
