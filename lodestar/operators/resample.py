@@ -6,8 +6,6 @@ order or partitioning, so a seed gives the same result on any cluster layout.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window

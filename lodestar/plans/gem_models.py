@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..operators import models as md
 from ..operators import resample as rs
-from .gems import (CLARITY_LEVELS, COLOR_LEVELS, CUT_LEVELS, NUMERIC, feature_names,
-                   indicator_columns, listings, with_expensive)
+from .gems import (CLARITY_LEVELS, COLOR_LEVELS, CUT_LEVELS, NUMERIC, indicator_columns, listings,
+                   with_expensive)
 
 SEED = 42
 FOLDS = 5

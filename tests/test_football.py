@@ -27,7 +27,6 @@ def test_matches_reference_sql(spark, sf001, fn, sql):
 
 def test_partials_merge_law(spark, sf001):
     """Summing per-season partials equals the per-week totals of the whole table."""
-    from pyspark.sql import functions as F
     from lodestar.operators import summaries as st
     parts = fb.week_moment_partials(spark, sf001)
     merged = st.moments_merge(parts, ["week"])

@@ -1,7 +1,5 @@
 """Readers on small files the tests write themselves (invented rows)."""
 
-from pyspark.sql import functions as F
-
 from lodestar.sources import delimited as dl
 from lodestar.sources.fixed_width import read_fixed_width
 
