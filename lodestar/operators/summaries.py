@@ -68,7 +68,7 @@ def moments_finalize(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
     var = F.when(F.col("n") >= 2, spread / (F.col("n").cast("double") * (F.col("n") - 1)))
     return merged.select(*keys, "n",
                          F.try_divide(F.col("total").cast("double"), F.col("n")).alias("mean"),
-                         F.sqrt(F.greatest(var, F.lit(0.0))).alias("std"))
+                         F.sqrt(F.when(var < 0, F.lit(0.0)).otherwise(var)).alias("std"))
 
 
 # ---------------------------------------------------------------- quantiles
