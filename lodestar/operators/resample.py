@@ -80,8 +80,9 @@ def draw_rows(df: DataFrame, n: int, seed: int = 11, buckets: int = 4096) -> Dat
     draws = draws.withColumn("_u", hash_uniform(F.lit(seed), F.lit("draw"), F.col("_draw")))
     located = draws.crossJoin(F.broadcast(table)).withColumn(
         "_t", F.floor(F.col("_u") * F.col("_total")).cast("long"))
-    located = located.withColumn("_hit", F.element_at(
-        "_tab", F.size(F.filter("_tab", lambda e: e["off"] <= F.col("_t")))))
+    below = F.size(F.filter("_tab", lambda e: e["off"] <= F.col("_t")))
+    located = located.withColumn("_hit", F.when(below > 0, F.element_at("_tab", below)))
+    located = located.filter(F.col("_hit").isNotNull())
     located = located.select("_draw", F.col("_hit.b").alias("_b"),
                              (F.col("_t") - F.col("_hit.off") + 1).alias("_pos"))
     hit = keyed.join(located.select("_b").distinct(), "_b", "left_semi")

@@ -99,3 +99,23 @@ def test_box_stats_whiskers(spark):
     assert (r.q1, r.median, r.q3) == (3.0, 5.0, 7.0)
     assert r.upper_whisker == 8.0 and r.lower_whisker == 1.0 and r.outliers == 1
     assert math.isclose(r.iqr, 4.0)
+
+
+def test_draws_from_empty_table(spark):
+    from lodestar.operators.resample import draw_rows
+    empty = spark.createDataFrame([], "a long, b string")
+    assert draw_rows(empty, 5, seed=1).count() == 0
+
+
+def test_binned_rate_boundaries(spark):
+    df = spark.createDataFrame([(40, 1.0), (41, 0.0), (50, 1.0), (100, 1.0), (101, 1.0), (None, 1.0)],
+                               "age int, y double")
+    rows = {r.lower: r for r in st.binned_rate(df, "age", "y", 40, 10, 100).collect()}
+    assert rows[40].n == 2 and rows[40].rate == 0.5
+    assert rows[90].n == 1 and rows[60].n == 0 and rows[60].rate is None
+
+
+def test_spearman_small(spark):
+    one = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
+    r = st.spearman(one, "x", "y").first()
+    assert r.n == 1 and r.rho is None
