@@ -20,13 +20,26 @@ DEFAULT_CONF = {
 }
 
 
+# Keyed stream state (joins, windows, per-station state) kept in RocksDB on
+# local disk instead of the executor heap; for large numbers of keys.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app: str = "lodestar",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the library's defaults applied."""
+                  conf: dict[str, str] | None = None, large_state: bool = False) -> SparkSession:
+    """Create or reuse a session with the library's defaults applied.
+
+    ``large_state`` stores streaming state in RocksDB; it must be chosen
+    before a stream's checkpoint is first created.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(LARGE_STATE_CONF if large_state else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     configure(spark)
