@@ -28,7 +28,8 @@ def lines(df: DataFrame, id_col: str, text: str) -> DataFrame:
     return df.select(id_col, F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "line"))
 
 
-def sections(df: DataFrame, id_col: str, text: str, heading_prefix: str, end_line: str) -> DataFrame:
+def sections(df: DataFrame, id_col: str, text: str, heading_prefix: str, end_line: str,
+             lines_per_bucket: int = LINE_BUCKET) -> DataFrame:
     """Split texts at lines starting with ``heading_prefix``.
 
     Lines from the first line equal to ``end_line`` on, and lines before the
@@ -43,7 +44,7 @@ def sections(df: DataFrame, id_col: str, text: str, heading_prefix: str, end_lin
     ln = ln.join(stops, id_col, "left").filter(
         F.col("_stop").isNull() | (F.col("line_no") < F.col("_stop"))).drop("_stop")
     is_heading = F.col("line").startswith(heading_prefix)
-    numbered = sr.scan(ln, [id_col], [F.col("line_no")], F.floor(F.col("line_no") / LINE_BUCKET),
+    numbered = sr.scan(ln, [id_col], [F.col("line_no")], F.floor(F.col("line_no") / lines_per_bucket),
                        sums={"section_no": F.when(is_heading, 1).otherwise(0).cast("int")})
     kept = numbered.filter(F.col("section_no") > 0).withColumn("_head", is_heading)
     grouped = kept.groupBy(id_col, "section_no").agg(

@@ -55,8 +55,10 @@ def _order(value: str = "co") -> list[Column]:
             F.col(value).asc_nulls_first()]
 
 
-def _day(c: str = "obs_ts") -> Column:
-    return F.date_trunc("day", F.col(c))
+def _bucket(unit: str = "day", c: str = "obs_ts") -> Column:
+    """Scan bucket: observation time truncated to ``unit`` ('hour', 'day',
+    'week', 'month'); choose it so the busiest station's bucket stays small."""
+    return F.date_trunc(unit, F.col(c))
 
 
 def air_clean_load(spark: SparkSession, root: str, table: str = "air_clean",
@@ -149,12 +151,12 @@ FROM {PARSED_SQL} WHERE co > 8 OR co < 0
 """
 
 
-def co_outage_alerts(spark: SparkSession, root: str, run: int = 6) -> DataFrame:
+def co_outage_alerts(spark: SparkSession, root: str, run: int = 6, bucket: str = "day") -> DataFrame:
     """An alert row where a station's run of -200 readings reaches ``run``."""
     rows = parsed(spark, root)
     order = [F.col("obs_ts").asc_nulls_first(), F.col("ingest_ts").asc_nulls_first(),
              F.col("co_gt").asc_nulls_first()]
-    alerts = sr.sentinel_run_alerts(rows, ["station_id"], order, _day(), "co", SENTINEL, run)
+    alerts = sr.sentinel_run_alerts(rows, ["station_id"], order, _bucket(bucket), "co", SENTINEL, run)
     return alerts.select("station_id", "obs_ts", "co")
 
 
@@ -180,9 +182,9 @@ VALID_SQL = f"(SELECT * FROM {PARSED_SQL} WHERE co IS NOT NULL AND co <> -200)"
 SERIES_WINDOW_SQL = "PARTITION BY station_id ORDER BY obs_ts NULLS FIRST, ingest_ts NULLS FIRST, co"
 
 
-def co_running_moments(spark: SparkSession, root: str) -> DataFrame:
+def co_running_moments(spark: SparkSession, root: str, bucket: str = "day") -> DataFrame:
     """Per station after each valid reading: count, mean, variance, std so far."""
-    out = sr.running_moments(valid_co(spark, root), ["station_id"], _order(), _day(), "co")
+    out = sr.running_moments(valid_co(spark, root), ["station_id"], _order(), _bucket(bucket), "co")
     return out.select("station_id", "obs_ts", "co", "n", "running_mean", "running_var", "running_std")
 
 
@@ -193,9 +195,9 @@ FROM {VALID_SQL} WINDOW w AS ({SERIES_WINDOW_SQL} ROWS UNBOUNDED PRECEDING)
 """
 
 
-def co_rolling_mean_std(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+def co_rolling_mean_std(spark: SparkSession, root: str, n: int = 3, bucket: str = "day") -> DataFrame:
     """Per station, mean and std of the last ``n`` valid readings."""
-    out = sr.rolling_mean_std(valid_co(spark, root), ["station_id"], _order(), _day(), "co", n)
+    out = sr.rolling_mean_std(valid_co(spark, root), ["station_id"], _order(), _bucket(bucket), "co", n)
     return out.select("station_id", "obs_ts", "co", "rolling_mean", "rolling_std")
 
 
@@ -207,9 +209,9 @@ FROM {VALID_SQL} WINDOW w AS ({SERIES_WINDOW_SQL} ROWS 2 PRECEDING)
 """
 
 
-def co_trend_runs(spark: SparkSession, root: str) -> DataFrame:
+def co_trend_runs(spark: SparkSession, root: str, bucket: str = "day") -> DataFrame:
     """Per station, direction of each change and length of the current run."""
-    out = sr.trend_runs(valid_co(spark, root), ["station_id"], _order(), _day(), "co")
+    out = sr.trend_runs(valid_co(spark, root), ["station_id"], _order(), _bucket(bucket), "co")
     return out.select("station_id", "obs_ts", "co", "direction", "run_length")
 
 
