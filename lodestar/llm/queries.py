@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import licenses, mixing, quality, token_counts, url_rules
+from lodestar.llm import licenses, mixing, quality, simhash, token_counts, url_rules
 from lodestar.llm.frames import staged
 from lodestar.sources.tables import read_table
 
@@ -50,3 +50,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = F.col("m")
     return measured.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
                            quality.base_failed(m).alias("base_failed"), quality.keeps(m, F.col("lang"), rules).alias("kept"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
