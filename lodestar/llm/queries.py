@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import licenses, mixing, quality, simhash, token_counts, url_rules
+from lodestar.llm import licenses, mixing, quality, repeats, simhash, token_counts, url_rules
 from lodestar.llm.frames import staged
 from lodestar.sources.tables import read_table
 
@@ -55,3 +55,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if no string of 400 bytes may occur twice."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return (repeats.remove_repeats(docs, 400, keep_first=False)
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept_sha256"))
