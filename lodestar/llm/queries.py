@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import licenses, mixing, quality, repeats, simhash, token_counts, url_rules
+from lodestar.llm import decontaminate, licenses, mixing, quality, repeats, simhash, token_counts, url_rules
 from lodestar.llm.frames import staged
 from lodestar.sources.tables import read_table
 
@@ -62,3 +62,9 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return (repeats.remove_repeats(docs, 400, keep_first=False)
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, up to small edits."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontaminate.overlaps(docs, read_table(spark, data_dir, "benchmark"))
