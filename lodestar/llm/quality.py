@@ -33,7 +33,7 @@ MARKS = b"!?=_~^@+\\/{}[]"
 TO_WORDS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 
 #: The least value by which a measure is divided; good documents may all have 0.
-FLOORS = {"symbols": 0.02, "capitals": 0.1, "marks": 0.02, "repeats": 0.1, "dup_lines": 0.1, "flagged": 0.5}
+FLOORS = {"symbols": 0.02, "capitals": 0.1, "marks": 0.02, "repeats": 0.1, "dup_lines": 0.1, "flagged": 0.25}
 CUTOFFS = [round(32 / 1.25**i, 4) for i in range(17)]
 
 
@@ -114,24 +114,23 @@ def in_fit_part(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id, F.lit("fit")), F.lit(4)) == 0
 
 
-def flagged_words(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 20_000, min_docs: int = 3,
-                  min_share: float = 0.04, ratio: float = 20.0, most: int = 2_000) -> frozenset[str]:
-    """Words that toxic documents have ``ratio`` times as often as others.
+def flagged_words(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_fit_rows: int = 20_000, min_docs: int = 3,
+                  min_share: float = 0.1, ratio: float = 20.0, most: int = 2_000) -> frozenset[str]:
+    """Words that toxic documents have ``ratio`` times as often as others of
+    their stratum, and that ``min_share`` of its toxic documents have.
 
     Learnt from at most ``max_fit_rows`` labelled documents outside the holdout.
     """
     some = (labelled(labels).where(in_fit_part(F.col("doc_id"))).orderBy(F.xxhash64("doc_id")).limit(max_fit_rows)
             .select("doc_id", "toxic"))
     # At most max_fit_rows ids and flags, hence small enough for every executor.
-    texts = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
-    totals = some.groupBy().agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o")).first()
-    if not totals["t"]:
-        return frozenset()
+    known = docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("k"), "text").join(F.broadcast(some), "doc_id")
+    counts = [F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o")]
+    totals = known.groupBy("k").agg(*counts).select("k", F.col("t").alias("all_t"), F.col("o").alias("all_o"))
     words = F.array_distinct(F.split(F.lower("text"), r"[\x00-`{-\x7f]+"))
-    found = (texts.select("toxic", F.explode(words).alias("word")).where("word <> ''").groupBy("word")
-             .agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o"))
-             .where(F.col("t") >= max(min_docs, min_share * totals["t"]))
-             .withColumn("r", (F.col("t") + 0.5) / (totals["t"] + 1) / ((F.col("o") + 0.5) / (totals["o"] + 1)))
+    found = (known.select("k", "toxic", F.explode(words).alias("word")).where("word <> ''").groupBy("k", "word").agg(*counts)
+             .where(F.col("t") >= min_docs).join(totals, "k").where(F.col("t") >= min_share * F.col("all_t"))
+             .withColumn("r", (F.col("t") + 0.5) / (F.col("all_t") + 1) / ((F.col("o") + 0.5) / (F.col("all_o") + 1)))
              .where(F.col("r") >= ratio).orderBy(F.desc("r"), "word").limit(most))
     return frozenset(r["word"] for r in found.collect())
 
@@ -150,14 +149,14 @@ def certified(good: np.ndarray, bad: np.ndarray, n_good: int, limit: float, leve
     """The best of the certified cutoffs, or None.
 
     ``good`` and ``bad`` hold, for each of CUTOFFS, how many holdout documents
-    exceed it. The best one rejects most bad documents, less the good ones.
+    exceed it. The best one rejects most bad documents, less ten times the good ones.
     """
     best, choice = 0.0, None
     for c, g, b in zip(CUTOFFS, good, bad):
         if not n_good or at_most(int(g), n_good, limit) > level:
             break
-        if b - 4 * g > best:
-            best, choice = b - 4 * g, c
+        if b - 10 * g > best:
+            best, choice = b - 10 * g, c
     return choice
 
 
@@ -172,14 +171,14 @@ def calibrate(measured: DataFrame, labels: DataFrame, flagged: frozenset[str] =
     fit = (known.where(in_fit_part(F.col("doc_id")) & F.col("good")).orderBy(F.xxhash64("doc_id")).limit(max_fit_rows)
            .select(*(x.alias(k) for k, x in _ratios(F.col("m")).items())))
     shown = fit.toPandas()
-    scales = {k: max(low, float(shown[k].quantile(0.99)) if len(shown) else 0.0) for k, low in FLOORS.items()}
-    over = [F.count_if(F.col("good") & (F.col("s") > c)).alias(f"g{i}") for i, c in enumerate(CUTOFFS)]
-    over += [F.count_if(~F.col("good") & (F.col("s") > c)).alias(f"b{i}") for i, c in enumerate(CUTOFFS)]
+    scales = {k: max(low, float(shown[k].quantile(0.995)) if len(shown) else 0.0) for k, low in FLOORS.items()}
+    passed = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: F.col("s") <= c))
     rows = (known.where(~in_fit_part(F.col("doc_id"))).select(F.col(stratum).alias("k"), "good", severity(F.col("m"), scales).alias("s"))
-            .groupBy("k").agg(F.count_if("good").alias("n"), *over).collect())
-    each = range(len(CUTOFFS))
-    found = {r["k"]: certified(np.array([r[f"g{i}"] for i in each]), np.array([r[f"b{i}"] for i in each]), r["n"],
-                               max_false_rejects, level / len(rows)) for r in rows}
+            .groupBy("k", "good", passed.alias("passed")).agg(F.count("*").alias("n")).collect())
+    counts: dict[str | None, np.ndarray] = {}
+    for r in rows:  # CUTOFFS fall, so a document exceeds all but the first ``passed``
+        counts.setdefault(r["k"], np.zeros((2, len(CUTOFFS) + 1), int))[int(r["good"]), r["passed"]] += r["n"]
+    found = {k: certified(c[1].cumsum()[:-1], c[0].cumsum()[:-1], int(c[1].sum()), max_false_rejects, level / len(counts)) for k, c in counts.items()}
     return Rules(scales, {k: c for k, c in found.items() if c is not None}, flagged)
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontaminate, licenses, mixing, quality, repeats, simhash, token_counts, url_rules
+from lodestar.llm import decontaminate, licenses, mixing, pseudo_likelihood, quality, repeats, simhash, token_counts, url_rules
 from lodestar.llm.frames import staged
 from lodestar.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain, up to small edits."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return decontaminate.overlaps(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a network trained on the corpus finds each document's words."""
+    return pseudo_likelihood.score(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.frames import spare, staged
 
-GRAM = 100
 #: Windows around one anchor that a task puts in suffix order at once.
 MOST_WINDOWS = 200_000
 #: Texts are read in parts of so many bytes, which overlap by a window.
@@ -50,11 +49,12 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def segments(raw: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     """Anchor, hash, first window and number of windows of each segment."""
     numbers, powers, inverse = _tables()
-    width, place = length - GRAM + 1, np.uint64(PART - 1)
+    gram = length // 4
+    width, place = length - gram + 1, np.uint64(PART - 1)
     for part in range(0, max(0, len(raw) - length + 1), PART - length + 1):
         bytes_ = np.frombuffer(raw, np.uint8, min(PART, len(raw) - part), part)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers[bytes_] * powers[:len(bytes_)])])
-        grams = (sums[GRAM:] - sums[:-GRAM]) * inverse[:len(bytes_) - GRAM + 1]
+        grams = (sums[gram:] - sums[:-gram]) * inverse[:len(bytes_) - gram + 1]
         grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         # High bits order the grams; the low ones hold the place, so that the first of equal grams is chosen.
         key = np.full(-(-len(grams) // width) * width, 2**64 - 1, np.uint64)
