@@ -37,8 +37,8 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
         step = d * c
         h *= step
         if abs(step - 1.0) < 1e-15:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta function did not converge for a={a}, b={b}")
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:

@@ -34,6 +34,8 @@ def cross_validate(estimator: Estimator, grid: list, evaluator: Evaluator, train
     """
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
                         foldCol=fold_col, numFolds=folds, parallelism=parallelism)
+    if train.is_cached:  # the caller's cache stays
+        return cv.fit(train)
     cached = train.persist()
     try:
         return cv.fit(cached)
@@ -42,12 +44,12 @@ def cross_validate(estimator: Estimator, grid: list, evaluator: Evaluator, train
 
 
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """n, MSE, RMSE and R^2 = 1 - SSE/SST in one aggregate."""
+    """n, MSE, RMSE and R^2 = 1 - SSE/SST in one aggregate; R^2 is NULL for a constant label."""
     err = F.col(label) - F.col(prediction)
     agg = pred.agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"),
                    F.sum(err * err).alias("_sse"), F.var_pop(label).alias("_vp"))
     return agg.select("n", "mse", F.sqrt("mse").alias("rmse"),
-                      (1 - F.col("_sse") / (F.col("_vp") * F.col("n"))).alias("r2"))
+                      (1 - F.try_divide(F.col("_sse"), F.col("_vp") * F.col("n"))).alias("r2"))
 
 
 def classification_metrics(pred: DataFrame, label: str = "label") -> DataFrame:

@@ -158,7 +158,7 @@ def trend_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
     d_before = F.when(size >= 3, direction(prev, prev2))
     first = first.withColumn("direction", d_now).withColumn(
         "_change", F.when((F.col("_pos") == 2) | (d_now != d_before), F.col("_pos")))
-    second = scan(first, keys, order, bucket, maxes={"_start": F.col("_change")})
+    second = scan(first, keys, [F.col("_pos")], bucket, maxes={"_start": F.col("_change")})
     return (second.withColumn("run_length", F.when(F.col("_pos") == 1, F.lit(0).cast("long"))
                               .otherwise(F.col("_pos") - F.col("_start") + 1))
             .drop("_pos", "_change", "_start", f"{value}_recent"))

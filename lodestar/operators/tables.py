@@ -47,13 +47,11 @@ def replace_rows(spark: SparkSession, name: str, new_rows: DataFrame, root: str)
     _point(spark, name, path)
 
 
-def insert_rows(spark: SparkSession, name: str, rows: DataFrame, columns: Sequence[str]) -> None:
-    """Append ``rows`` naming only ``columns``; the other columns are NULL."""
-    view = f"_insert_{uuid.uuid4().hex[:12]}"
-    rows.select(*columns).createOrReplaceTempView(view)
-    cols = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(f"INSERT INTO {_quote(name)} ({cols}) SELECT {cols} FROM {view}")
-    spark.catalog.dropTempView(view)
+def insert_rows(spark: SparkSession, name: str, rows: DataFrame, columns: Sequence[str], root: str) -> None:
+    """Add ``rows`` as a new version, naming only ``columns``; the others are NULL."""
+    current = spark.table(name)
+    added = rows.select(*[F.col(c).cast(current.schema[c].dataType).alias(c) for c in columns])
+    replace_rows(spark, name, current.unionByName(added, allowMissingColumns=True), root)
 
 
 def update_rows(spark: SparkSession, name: str, assignments: Mapping[str, Column],

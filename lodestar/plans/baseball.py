@@ -165,7 +165,7 @@ def inductee_table_maintenance(spark: SparkSession, root: str, database: str | N
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}/db'")
     name = f"{database}.inductees"
     tbl.create_table(spark, name, INDUCTEE_SCHEMA, location)
-    tbl.insert_rows(spark, name, hof_inductees(spark, root), ["player_id", "year_id", "category"])
+    tbl.insert_rows(spark, name, hof_inductees(spark, root), ["player_id", "year_id", "category"], location)
     tbl.update_rows(spark, name, {"note": F.lit("early"), "category": F.lower("category")},
                     F.col("year_id") < 1960, location)
     tbl.delete_rows(spark, name, (F.col("note") == "early") & (F.col("category") == "umpire"),

@@ -119,11 +119,12 @@ def gem_lasso_cv(spark: SparkSession, root: str, n_alphas: int = 10) -> DataFram
                                  "alpha double, cv_rmse double, nonzero int, chosen boolean")
 
 
-def _classifier_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Expensive label with numeric NULLs set to -1 and full indicators."""
+def _classifier_frame(spark: SparkSession, root: str, drop_first: bool = False) -> DataFrame:
+    """Expensive label with numeric NULLs set to -1 and indicators of all levels,
+    or of all but the first, which keeps them linearly independent."""
     g = with_expensive(listings(spark, root))
     num = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in NUMERIC]
-    dum, dum_names = _dummies(False)
+    dum, dum_names = _dummies(drop_first)
     g = rs.hash_folds(rs.hash_split(g, "listing_id", 0.2, SEED), "listing_id", FOLDS, SEED)
     return md.assemble(g, num + dum, list(NUMERIC) + dum_names, F.col("expensive").cast("double"),
                        keep=["listing_id", "split", "fold"])
@@ -143,20 +144,20 @@ def gem_tree_grid_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _candidates():
-    logistic = LogisticRegression(regParam=0.0, maxIter=25, tol=1e-4)
+    logistic = LogisticRegression(regParam=0.0, maxIter=200, tol=1e-6)
     tree = DecisionTreeClassifier(impurity="gini", seed=SEED)
     forest = RandomForestClassifier(featureSubsetStrategy="sqrt", seed=SEED)
     return [
         ("logistic", logistic, ParamGridBuilder().build()),
         ("tree", tree, ParamGridBuilder().addGrid(tree.maxDepth, [5, 9])
          .addGrid(tree.minInstancesPerNode, [1, 10]).build()),
-        ("forest", forest, ParamGridBuilder().addGrid(forest.numTrees, [40])
-         .addGrid(forest.maxDepth, [6, 10]).addGrid(forest.minInstancesPerNode, [1]).build()),
+        ("forest", forest, ParamGridBuilder().addGrid(forest.numTrees, [20, 40])
+         .addGrid(forest.maxDepth, [6, 10]).addGrid(forest.minInstancesPerNode, [1, 5]).build()),
     ]
 
 
 def _tuned(spark: SparkSession, root: str, families=None):
-    data = _classifier_frame(spark, root).persist()
+    data = _classifier_frame(spark, root, drop_first=True).persist()
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
     out = []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 WORD_BITS = 63
 
 
-def infer_spans(lines: DataFrame, max_width: int = 1024) -> list[tuple[int, int]]:
+def infer_spans(lines: DataFrame) -> list[tuple[int, int]]:
     """Column spans ``(start, width)`` (1-based) from the layout of the text.
 
     A position is occupied when any line has a non-blank character there;
@@ -19,8 +19,7 @@ def infer_spans(lines: DataFrame, max_width: int = 1024) -> list[tuple[int, int]
     of bit masks, so the whole file is considered, not a sample.
     """
     value = F.col("value")
-    longest = lines.agg(F.max(F.length(value))).first()[0] or 0
-    max_width = min(max_width, longest)
+    max_width = lines.agg(F.max(F.length(value))).first()[0] or 0
     words = max(1, (max_width + WORD_BITS - 1) // WORD_BITS)
 
     def mask(word: int):

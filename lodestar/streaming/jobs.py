@@ -78,7 +78,8 @@ OUTAGE_OUT = "station_id long, obs_ts timestamp, co double, kind string"
 OUTAGE_STATE = "last_ts long, counter long"
 
 
-def outage_alerts_state(feed: DataFrame, run: int = 6, idle_timeout: str = "7 days") -> DataFrame:
+def outage_alerts_state(feed: DataFrame, run: int = 6, idle_timeout: str = "30 days",
+                        delay: str = "7 days") -> DataFrame:
     """Sentinel-run alerts per station, kept across micro-batches.
 
     Readings are handled in order of ingest time, then observation time, then
@@ -113,7 +114,7 @@ def outage_alerts_state(feed: DataFrame, run: int = 6, idle_timeout: str = "7 da
         _expire_after(state, pdf, timeout_ms)
         yield out
 
-    typed = parse_air(feed).withWatermark("ingest_ts", idle_timeout)
+    typed = parse_air(feed).withWatermark("ingest_ts", delay)
     return typed.groupBy("station_id").applyInPandasWithState(
         step, OUTAGE_OUT, OUTAGE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
@@ -123,7 +124,8 @@ MOMENTS_OUT = ("station_id long, obs_ts timestamp, co double, late boolean, n lo
 MOMENTS_STATE = "last_ts long, n long, mean double, m2 double"
 
 
-def running_moments_state(feed: DataFrame, idle_timeout: str = "7 days") -> DataFrame:
+def running_moments_state(feed: DataFrame, idle_timeout: str = "30 days",
+                          delay: str = "7 days") -> DataFrame:
     """Per-station count, mean and sample variance after every valid reading,
     from a state of (count, mean, sum of squared deviations)."""
     timeout_ms = _duration_ms(idle_timeout)
@@ -164,7 +166,7 @@ def running_moments_state(feed: DataFrame, idle_timeout: str = "7 days") -> Data
             "running_mean": mean, "running_var": var, "running_std": np.sqrt(var)})
 
     valid = parse_air(feed).filter(F.col("co").isNotNull() & (F.col("co") != SENTINEL)).withWatermark(
-        "ingest_ts", idle_timeout)
+        "ingest_ts", delay)
     return valid.groupBy("station_id").applyInPandasWithState(
         step, MOMENTS_OUT, MOMENTS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
@@ -174,7 +176,8 @@ ROLLING_OUT = ("station_id long, obs_ts timestamp, co double, late boolean, "
 ROLLING_STATE = "last_ts long, recent array<double>"
 
 
-def rolling_state(feed: DataFrame, n: int = 3, idle_timeout: str = "7 days") -> DataFrame:
+def rolling_state(feed: DataFrame, n: int = 3, idle_timeout: str = "30 days",
+                  delay: str = "7 days") -> DataFrame:
     """Per-station mean and sample std of the last ``n`` applied valid
     readings; the state keeps only the last ``n - 1`` values."""
     timeout_ms = _duration_ms(idle_timeout)
@@ -210,14 +213,15 @@ def rolling_state(feed: DataFrame, n: int = 3, idle_timeout: str = "7 days") ->
                             "late": ~applied, "rolling_mean": mean, "rolling_std": std})
 
     valid = parse_air(feed).filter(F.col("co").isNotNull() & (F.col("co") != SENTINEL)).withWatermark(
-        "ingest_ts", idle_timeout)
+        "ingest_ts", delay)
     return valid.groupBy("station_id").applyInPandasWithState(
         step, ROLLING_OUT, ROLLING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def _expire_after(state: GroupState, pdf: pd.DataFrame, idle_ms: int) -> None:
     """Let a station's state expire once event time (the ingest watermark)
-    passes its latest reading by ``idle_ms``."""
+    passes its latest reading by ``idle_ms``; this must exceed the time by which
+    readings are back-filled, or late ones meet an empty state."""
     latest = pd.to_datetime(pdf["ingest_ts"]).max()
     if pd.notna(latest):
         state.setTimeoutTimestamp(int(latest.value // 1_000_000) + idle_ms)

@@ -69,3 +69,17 @@ def test_tree_grid(spark, sf001):
 def test_feature_table_width(spark, sf001):
     row = gems.gem_feature_table(spark, sf001).first()
     assert len(row.features) == 26
+
+
+def test_constant_label_has_no_r_squared(spark):
+    from lodestar.operators.models import regression_metrics
+    row = regression_metrics(spark.createDataFrame([(2.0, 1.0), (2.0, 2.0)], "label double, prediction double")).first()
+    assert (row.n, row.mse, row.r2) == (2, 0.5, None)
+
+
+def test_tuned_classifiers_on_held_out_rows(spark, sf0001):
+    rows = gm.gem_classifier_comparison(spark, sf0001).collect()
+    assert {r.family for r in rows} == {"logistic", "tree", "forest"} and sorted(r["rank"] for r in rows) == [1, 2, 3]
+    assert all(r.test_accuracy > 0.75 for r in rows)
+    by_rank = sorted(rows, key=lambda r: r["rank"])
+    assert [r.test_accuracy for r in by_rank] == sorted((r.test_accuracy for r in rows), reverse=True)

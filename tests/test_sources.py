@@ -42,3 +42,9 @@ def test_fixed_width_inferred_and_given(spark, tmp_path):
     given = read_fixed_width(spark, str(path), schema="name string, n int, tag string",
                              spans=[(1, 5), (6, 3), (9, 2)])
     assert sorted(tuple(r) for r in given.collect()) == rows
+
+
+def test_fixed_width_columns_far_to_the_right(spark):
+    from lodestar.sources.fixed_width import infer_spans
+    lines = spark.createDataFrame([("ab" + " " * 1500 + "cd  e",), ("a" + " " * 1501 + "c   ef",)], "value string")
+    assert infer_spans(lines) == [(1, 1502), (1503, 4), (1507, 2)]
