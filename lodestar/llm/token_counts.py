@@ -11,21 +11,22 @@ Python worker keeps, and encodes only what neither knows.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How a byte-level BPE of this kind splits texts.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT = re.compile(r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Texts with other characters are encoded whole: controls that count as white
-#: space in only some libraries, and scripts to which Unicode still adds.
-UNUSUAL = regex.compile(r"[^\t\n\r\x20-\x7E\u00A0-\u052F\u2010-\u2027\u2030-\u205E\u20AC\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FCC\uAC00-\uD7A3]")
+#: space in only some libraries, fractions and raised digits, and scripts to which
+#: Unicode still adds.
+UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7E\u00A0-\u00B1\u00B4-\u00B8\u00BA\u00BB\u00BF-\u052F\u2010-\u2027\u2030-\u205E\u20AC\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FCC\uAC00-\uD7A3]")
 
 
 class Lengths(dict):
