@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.frames import ascii_lower, spare
+from lodestar.llm.frames import spare
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -41,7 +41,7 @@ _SENTENCE = r"\n|(?<=[.;!?])\s+"
 
 def spaced(text: Column) -> Column:
     """The words of ``text``, lower-cased, with one blank before and after each."""
-    return F.concat(F.lit(" "), F.trim(F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), _NOT_WORD, " ")), F.lit(" "))
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _NOT_WORD, " ")), F.lit(" "))
 
 
 def _blanks(text: Column) -> Column:
@@ -69,6 +69,9 @@ def similar_notices(docs: DataFrame, text_key: str, notices: list[tuple[str, str
         "label", F.array_distinct(F.split(F.trim(spaced(F.col("notice"))), " ")).alias("words")).collect()
     vocabulary = sorted({w for s in sets for w in s["words"]})
     least = min(math.ceil(threshold * len(s["words"])) for s in sets)
+    # A match lacks so few of a notice's words that it has one of these, so texts without any can't match.
+    telling = {w for s in sets for w in sorted(s["words"], key=len)[math.ceil(threshold * len(s["words"])) - 1:]}
+    docs = docs.where(F.lower("text").rlike("|".join(sorted(telling))))
     sentences = (docs.select(text_key, F.explode(F.split("text", _SENTENCE)).alias("sentence"))
                  .select(text_key, F.split(F.trim(spaced(F.col("sentence"))), " ").alias("all")))
 
