@@ -164,6 +164,23 @@ def trend_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
             .drop("_pos", "_change", "_start", f"{value}_recent"))
 
 
+def sentinel_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+                  value: str, at: str, sentinel: float = -200.0) -> DataFrame:
+    """One row per run of sentinel readings: first and last ``at`` and length.
+
+    A run is over at the next value that is NULL or not negative; other
+    negatives neither end nor lengthen it. Sentinels that have seen equally many
+    such values before them therefore belong to one run, so runs are plain
+    groups and a long one is counted by many tasks.
+    """
+    v = F.col(value)
+    over = F.when(v.isNull() | (v >= 0), 1).otherwise(0).cast("long")
+    return (scan(df, keys, order, bucket, sums={"_run": over}).filter(v == sentinel)
+            .groupBy(*keys, "_run").agg(F.min(at).alias("run_start"), F.max(at).alias("run_end"),
+                                        F.count(F.lit(1)).alias("length"))
+            .drop("_run"))
+
+
 def sentinel_run_alerts(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
                         value: str, sentinel: float = -200.0, run: int = 6) -> DataFrame:
     """Rows where a run of sentinel readings reaches ``run``.

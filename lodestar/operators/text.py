@@ -4,13 +4,12 @@ lines or tokens so later steps are shuffled and aggregated across tasks."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import count_matches, normalize, space_tokens
-from . import series as sr
-
-LINE_BUCKET = 4096
 
 
 def between_markers(df: DataFrame, id_col: str, text: str, start: str, end: str) -> DataFrame:
@@ -23,37 +22,25 @@ def between_markers(df: DataFrame, id_col: str, text: str, start: str, end: str)
     return df.select(id_col, part.alias("body_part")).withColumn("n_chars", F.length("body_part"))
 
 
-def lines(df: DataFrame, id_col: str, text: str) -> DataFrame:
-    """One row per line: (id, line_no from 0, line)."""
-    return df.select(id_col, F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "line"))
-
-
-def sections(df: DataFrame, id_col: str, text: str, heading_prefix: str, end_line: str,
-             lines_per_bucket: int = LINE_BUCKET) -> DataFrame:
+def sections(df: DataFrame, id_col: str, text: str, heading_prefix: str, end_line: str) -> DataFrame:
     """Split texts at lines starting with ``heading_prefix``.
 
     Lines from the first line equal to ``end_line`` on, and lines before the
     first heading, are dropped. Returns one row per section with
     ``section_no`` (1, 2, ...), ``heading`` and ``text``: the lines after the
     heading up to the next one, newline-joined, without leading or trailing
-    empty lines. Section numbers are running counts of heading lines, taken
-    with a bucketed scan over line numbers.
+    empty lines. Each text is cut within its own row, without a shuffle.
     """
-    ln = lines(df, id_col, text)
-    stops = ln.filter(F.col("line") == end_line).groupBy(id_col).agg(F.min("line_no").alias("_stop"))
-    ln = ln.join(stops, id_col, "left").filter(
-        F.col("_stop").isNull() | (F.col("line_no") < F.col("_stop"))).drop("_stop")
-    is_heading = F.col("line").startswith(heading_prefix)
-    numbered = sr.scan(ln, [id_col], [F.col("line_no")], F.floor(F.col("line_no") / lines_per_bucket),
-                       sums={"section_no": F.when(is_heading, 1).otherwise(0).cast("int")})
-    kept = numbered.filter(F.col("section_no") > 0).withColumn("_head", is_heading)
-    grouped = kept.groupBy(id_col, "section_no").agg(
-        F.max(F.when(F.col("_head"), F.col("line"))).alias("heading"),
-        F.array_sort(F.collect_list(F.when(~F.col("_head"), F.struct("line_no", "line")))).alias("_body"))
-    body = F.array_join(F.transform("_body", lambda e: e["line"]), "\n")
-    trimmed = F.regexp_replace(F.regexp_replace(body, r"^\n+", ""), r"\n+\z", "")
-    return grouped.select(id_col, F.col("section_no").cast("int").alias("section_no"), "heading",
-                          trimmed.alias("text"))
+    body = F.concat(F.lit("\n"), F.col(text), F.lit("\n"))
+    stop = F.locate(f"\n{end_line}\n", body)
+    body = F.when(stop > 0, F.substring(body, F.lit(1), stop - 1)).otherwise(body)
+    # The piece before the first heading has position 0.
+    pieces = df.select(id_col, F.posexplode(F.split(body, f"\n(?={re.escape(heading_prefix)})", -1))
+                       .alias("section_no", "_piece")).filter(F.col("section_no") > 0)
+    heading = F.substring_index("_piece", "\n", 1)
+    rest = F.substring(F.col("_piece"), F.length(heading) + 1, F.length("_piece"))
+    trimmed = F.regexp_replace(F.regexp_replace(rest, r"^\n+", ""), r"\n+\z", "")
+    return pieces.select(id_col, "section_no", heading.alias("heading"), trimmed.alias("text"))
 
 
 def tokens(df: DataFrame, id_col: str, text: str, normalized: bool = True) -> DataFrame:

@@ -67,3 +67,32 @@ SELECT campaign, COUNT(*) AS impressions, COUNT(*) FILTER (WHERE n > 0) AS click
        CAST(COUNT(*) FILTER (WHERE n > 0) AS DOUBLE) / COUNT(*) AS ctr
 FROM p GROUP BY campaign ORDER BY ctr DESC, campaign
 """
+
+
+def ad_click_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, clicks credited to an impression within the hour, and the
+    reasons why the others are not."""
+    clk = st.distinct_rows(read_table(spark, root, "ad_clicks").select("click_id", "ad_id", "click_ts", "device"),
+                           "click_id")
+    imp = read_table(spark, root, "ad_impressions").select("ad_id", "impression_ts")
+    shown, clicked = F.col("impression_ts"), F.col("click_ts")
+    deadline = shown + F.expr(WITHIN)
+    return clk.join(imp, "ad_id", "left").groupBy(F.lower(F.trim("device")).alias("device")).agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_if((clicked >= shown) & (clicked <= deadline)).alias("credited"),
+        F.count_if(clicked < shown).alias("early"),
+        F.count_if(clicked > deadline).alias("late"),
+        F.count_if(F.col("ad_id").isNotNull() & shown.isNull()).alias("unknown_ad"),
+        F.count_if(F.col("ad_id").isNull()).alias("no_ad"))
+
+
+AD_CLICK_AUDIT_SQL = """
+WITH c AS (SELECT DISTINCT click_id, ad_id, click_ts, device FROM ad_clicks)
+SELECT lower(trim(device)) AS device, COUNT(*) AS clicks,
+       COUNT(*) FILTER (WHERE click_ts BETWEEN impression_ts AND impression_ts + INTERVAL 1 HOUR) AS credited,
+       COUNT(*) FILTER (WHERE click_ts < impression_ts) AS early,
+       COUNT(*) FILTER (WHERE click_ts > impression_ts + INTERVAL 1 HOUR) AS late,
+       COUNT(*) FILTER (WHERE c.ad_id IS NOT NULL AND i.ad_id IS NULL) AS unknown_ad,
+       COUNT(*) FILTER (WHERE c.ad_id IS NULL) AS no_ad
+FROM c LEFT JOIN ad_impressions i ON i.ad_id = c.ad_id GROUP BY 1
+"""

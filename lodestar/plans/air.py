@@ -173,6 +173,25 @@ SELECT station_id, obs_ts, co FROM q WHERE co < 0 AND s - COALESCE(r, 0) = 6
 """
 
 
+def co_outage_durations(spark: SparkSession, root: str, bucket: str = "day") -> DataFrame:
+    """Per station, each outage (run of -200 readings) with its start, end and length."""
+    order = [F.col("obs_ts"), F.col("ingest_ts").asc_nulls_first(), F.col("co_gt").asc_nulls_first()]
+    rows = parsed(spark, root).filter(F.col("obs_ts").isNotNull())
+    runs = sr.sentinel_runs(rows, ["station_id"], order, _bucket(bucket), "co", "obs_ts", SENTINEL)
+    return runs.select("station_id", F.col("run_start").alias("outage_start"),
+                       F.col("run_end").alias("outage_end"), "length")
+
+
+CO_OUTAGE_DURATIONS_SQL = f"""
+WITH p AS (SELECT *, SUM(CASE WHEN co IS NULL OR co >= 0 THEN 1 ELSE 0 END) OVER (
+             PARTITION BY station_id ORDER BY obs_ts, ingest_ts NULLS FIRST, co_gt NULLS FIRST
+             ROWS UNBOUNDED PRECEDING) AS r
+           FROM {PARSED_SQL} WHERE obs_ts IS NOT NULL)
+SELECT station_id, MIN(obs_ts) AS outage_start, MAX(obs_ts) AS outage_end, COUNT(*) AS length
+FROM p WHERE co = -200 GROUP BY station_id, r
+"""
+
+
 def valid_co(spark: SparkSession, root: str) -> DataFrame:
     """Readings with a usable CO value: NULL, NaN, unparsable and -200 removed."""
     return parsed(spark, root).filter(F.col("co").isNotNull() & (F.col("co") != SENTINEL))

@@ -265,3 +265,43 @@ SELECT team_id, CAST(floor(year_id / 10) * 10 AS INTEGER) AS decade,
        CAST(SUM(hr) AS BIGINT) AS sum_hr, AVG(hr) AS mean_hr
 FROM batting_seasons GROUP BY 1, 2
 """
+
+
+LEDGER = [("batting_seasons", "batted", ("h", "hr")), ("pitching_seasons", "pitched", ("w", "l")),
+          ("manager_seasons", "managed", ("w", "l"))]
+
+
+def player_season_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Batting, pitching and managing totals of each player and season side by
+    side, with the year of induction.
+
+    The tables are stacked and added up in one pass, so no table's rows can
+    multiply another's and the season key is shuffled once.
+    """
+    stacked = None
+    for table, role, totals in LEDGER:
+        part = read_table(spark, root, table).select(
+            "player_id", "year_id", *[F.col(c).cast("long").alias(f"{role}_{c}") for c in totals])
+        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
+    seasons = stacked.groupBy("player_id", "year_id").agg(
+        *[F.sum(f"{role}_{c}").alias(f"{role}_{c}") for _, role, totals in LEDGER for c in totals])
+    inducted = read_table(spark, root, "hall_votes").filter(F.col("inducted") == "Y").groupBy("player_id").agg(
+        F.min("year_id").alias("inducted_year"))
+    return seasons.join(inducted, "player_id", "left")
+
+
+PLAYER_SEASON_LEDGER_SQL = """
+WITH b AS (SELECT player_id, year_id, SUM(h) AS h, SUM(hr) AS hr FROM batting_seasons GROUP BY 1, 2),
+p AS (SELECT player_id, year_id, SUM(w) AS w, SUM(l) AS l FROM pitching_seasons GROUP BY 1, 2),
+m AS (SELECT player_id, year_id, SUM(w) AS w, SUM(l) AS l FROM manager_seasons GROUP BY 1, 2),
+k AS (SELECT player_id, year_id FROM b UNION SELECT player_id, year_id FROM p
+      UNION SELECT player_id, year_id FROM m),
+v AS (SELECT player_id, MIN(year_id) AS y FROM hall_votes WHERE inducted = 'Y' GROUP BY 1)
+SELECT k.player_id, k.year_id, CAST(b.h AS BIGINT) AS batted_h, CAST(b.hr AS BIGINT) AS batted_hr,
+       CAST(p.w AS BIGINT) AS pitched_w, CAST(p.l AS BIGINT) AS pitched_l,
+       CAST(m.w AS BIGINT) AS managed_w, CAST(m.l AS BIGINT) AS managed_l, v.y AS inducted_year
+FROM k LEFT JOIN b ON b.player_id IS NOT DISTINCT FROM k.player_id AND b.year_id IS NOT DISTINCT FROM k.year_id
+LEFT JOIN p ON p.player_id IS NOT DISTINCT FROM k.player_id AND p.year_id IS NOT DISTINCT FROM k.year_id
+LEFT JOIN m ON m.player_id IS NOT DISTINCT FROM k.player_id AND m.year_id IS NOT DISTINCT FROM k.year_id
+LEFT JOIN v ON v.player_id = k.player_id
+"""

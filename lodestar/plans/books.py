@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import normalize, space_tokens
 from ..operators import relational as rel
 from ..operators import text as tx
 from ..session import scratch_path
@@ -65,6 +66,18 @@ def chapter_word_totals(spark: SparkSession, root: str) -> DataFrame:
     return ch.select("book_id", "chapter_no", tx.word_total("text").alias("words"))
 
 
+def chapter_word_counts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Word counts per chapter, kept as a table at ``path``, with the whole
+    book's counts merged from that table instead of from the text."""
+    out = path or scratch_path(spark, "chapter-word-counts")
+    words = F.explode(space_tokens(normalize(F.col("text"))))
+    (book_chapters(spark, root).select("book_id", "chapter_no", words.alias("word"))
+     .groupBy("book_id", "chapter_no", "word").agg(F.count(F.lit(1)).alias("count")).write.parquet(out))
+    counts = spark.read.parquet(out)
+    # A window holds one word of one book: at most a row per chapter.
+    return counts.withColumn("book_count", F.sum("count").over(Window.partitionBy("book_id", "word")))
+
+
 def vocabulary_first_seen(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The first ``n`` distinct words in reading order, with corpus counts."""
     toks = tx.tokens(books(spark, root), "book_id", "body")
@@ -161,3 +174,10 @@ SELECT book_id, chapter_no,
        CAST(CASE WHEN text = '' THEN 0 ELSE len(string_split(text, chr(10))) END AS BIGINT) AS lines
 FROM ({BOOK_CHAPTERS_SQL})
 """
+
+CHAPTER_WORD_COUNTS_SQL = f"""
+WITH t AS (SELECT book_id, chapter_no, unnest(string_split({NORMALIZED_SQL.replace('body', 'text')}, ' ')) AS word
+           FROM ({BOOK_CHAPTERS_SQL})),
+c AS (SELECT book_id, chapter_no, word, COUNT(*) AS count FROM t WHERE word <> '' GROUP BY 1, 2, 3)
+SELECT *, CAST(SUM(count) OVER (PARTITION BY book_id, word) AS BIGINT) AS book_count FROM c
+"""

@@ -8,6 +8,7 @@ CASES = [
     (air.air_table_profile, air.AIR_TABLE_PROFILE_SQL),
     (air.co_alert_routing, air.CO_ALERT_ROUTING_SQL),
     (air.co_outage_alerts, air.CO_OUTAGE_ALERTS_SQL),
+    (air.co_outage_durations, air.CO_OUTAGE_DURATIONS_SQL),
     (air.co_running_moments, air.CO_RUNNING_MOMENTS_SQL),
     (air.co_rolling_mean_std, air.CO_ROLLING_MEAN_STD_SQL),
     (air.co_trend_runs, air.CO_TREND_RUNS_SQL),

@@ -14,6 +14,7 @@ CASES = [
     (bb.player_career_profile, bb.PLAYER_CAREER_PROFILE_SQL, False),
     (bb.player_roster_union, bb.PLAYER_ROSTER_UNION_SQL, False),
     (bb.batting_team_decade_pivot, bb.BATTING_TEAM_DECADE_PIVOT_SQL, False),
+    (bb.player_season_ledger, bb.PLAYER_SEASON_LEDGER_SQL, False),
     (bb.inductee_table_maintenance, bb.INDUCTEE_TABLE_MAINTENANCE_SQL, False),
     (bb.baseball_catalog_listing, bb.BASEBALL_CATALOG_LISTING_SQL, False),
 ]

@@ -25,6 +25,10 @@ def test_no_python_in_builtin_jobs(spark, sf001, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-@pytest.mark.parametrize("job", [air.co_running_moments, air.co_outage_alerts, books.book_chapters])
+@pytest.mark.parametrize("job", [air.co_running_moments, air.co_outage_alerts])
 def test_scan_branches_share_one_shuffle(spark, sf001, job):
     assert "ReusedExchange" in _executed(job(spark, sf001))
+
+
+def test_chapters_are_cut_without_a_shuffle(spark, sf001):
+    assert "Exchange" not in _executed(books.book_chapters(spark, sf001))

@@ -79,3 +79,10 @@ def test_trend_runs(spark, width):
     runs = [0, 1, 2, 1, 2, 1, 2, 1, 1, 1]
     assert [got[i].direction for i in range(10)] == dirs
     assert [got[i].run_length for i in range(10)] == runs
+
+
+@pytest.mark.parametrize("width", [1, 2, 100])
+def test_sentinel_runs(spark, width):
+    values = [-200.0, -1.0, -200.0, 3.0, -200.0, None, -1.0, -200.0, -200.0]
+    got = sr.sentinel_runs(_frame(spark, values), ["k"], [F.col("t")], F.floor(F.col("t") / width), "v", "t")
+    assert sorted((r.run_start, r.run_end, r.length) for r in got.collect()) == [(0, 2, 2), (4, 4, 1), (7, 8, 2)]

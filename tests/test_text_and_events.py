@@ -9,6 +9,8 @@ CASES = [
     (accel.accel_chunk_files, accel.ACCEL_CHUNK_FILES_SQL, False),
     (ads.ad_click_interval_join, ads.AD_CLICK_INTERVAL_JOIN_SQL, False),
     (ads.ad_campaign_ctr, ads.AD_CAMPAIGN_CTR_SQL, True),
+    (ads.ad_click_audit, ads.AD_CLICK_AUDIT_SQL, False),
+    (books.chapter_word_counts, books.CHAPTER_WORD_COUNTS_SQL, False),
     (gems.gem_price_quantiles, gems.GEM_PRICE_QUANTILES_SQL, False),
     (gems.gem_price_by_cut_color, gems.GEM_PRICE_BY_CUT_COLOR_SQL, False),
     (gems.gem_carat_price_spearman, gems.GEM_CARAT_PRICE_SPEARMAN_SQL, False),
