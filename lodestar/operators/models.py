@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,46 @@ def assemble(df: DataFrame, columns: Sequence[Column], names: Sequence[str], lab
     return VectorAssembler(inputCols=list(names), outputCol="features", handleInvalid="keep").transform(wide)
 
 
+class FeaturePreparation(Estimator):
+    """Numeric columns, those in ``logged`` on a log scale, and 0/1 indicators
+    of ``categories``, as the vector ``features``.
+
+    Levels are learned from the fitted rows and the first of each category is
+    dropped; a level unseen there sets no indicator. ``logged`` is a parameter,
+    so it can be tuned together with the model that follows in a pipeline.
+    """
+
+    logged = Param(Params._dummy(), "logged", "numeric columns taken as natural logarithms",
+                   TypeConverters.toListString)
+
+    def __init__(self, numeric: Sequence[str], categories: Sequence[str], logged: Sequence[str] = ()):
+        super().__init__()
+        self.numeric, self.categories = list(numeric), list(categories)
+        self._set(logged=list(logged))
+
+    def _fit(self, df: DataFrame) -> PreparedFeatures:
+        levels = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in self.categories]).first()
+        return PreparedFeatures(self.numeric, self.getOrDefault(self.logged),
+                                [(c, level) for c in self.categories for level in levels[c][1:]])
+
+
+class PreparedFeatures(Model):
+    """A fitted :class:`FeaturePreparation`; ``names`` follow the vector."""
+
+    def __init__(self, numeric: Sequence[str], logged: Sequence[str], indicators: Sequence[tuple[str, str]]):
+        super().__init__()
+        self.numeric, self.logged, self.indicators = numeric, logged, indicators
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.numeric, *[f"{c}={level}" for c, level in self.indicators]]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        numbers = [F.ln(c) if c in self.logged else F.col(c).cast("double") for c in self.numeric]
+        flags = [F.when(F.col(c) == level, 1.0).otherwise(0.0) for c, level in self.indicators]
+        return df.withColumn("features", array_to_vector(F.array(*numbers, *flags)))
+
+
 def cross_validate(estimator: Estimator, grid: list, evaluator: Evaluator, train: DataFrame,
                    fold_col: str = "fold", folds: int = 5, parallelism: int = 8):
     """Score every setting by k-fold CV on ``train`` and refit the best.

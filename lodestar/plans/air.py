@@ -3,6 +3,8 @@ as text with ';' separators and decimal commas, where -200 means no reading."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from ..operators import series as sr
 from ..operators import sinks
 from ..operators import summaries as st
 from ..operators import tables as tbl
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
+from ..sources.delimited import read_csv
 from ..sources.tables import read_table
 
 SENTINEL = -200.0
@@ -61,50 +64,36 @@ def _bucket(unit: str = "day", c: str = "obs_ts") -> Column:
     return F.date_trunc(unit, F.col(c))
 
 
-def air_clean_load(spark: SparkSession, root: str, table: str = "air_clean",
-                   location: str | None = None) -> DataFrame:
-    """Typed, de-duplicated readings written as a named Parquet table.
+EXPORT_SCHEMA = ("station_id long, obs_date string, obs_time string, co_gt string, nox_gt string, "
+                 "temp_c string, rel_humidity string, ingest_ts timestamp")
+
+
+def load_export(spark: SparkSession, path: str, table: str = "air_clean",
+                location: str | None = None) -> DataFrame:
+    """Load the raw export under ``path`` (';' between fields, decimal commas)
+    into a named Parquet table of typed, de-duplicated readings.
 
     Rows whose date or time does not parse go to a quarantine folder with
     their raw text. Re-running replaces the table with a new version.
     """
     base = location or scratch_path(spark, "air-clean")
-    raw = distinct_readings(spark, root)
+    raw = st.distinct_rows(read_csv(spark, path, EXPORT_SCHEMA, sep=";"))
 
     def clean(c: str) -> Column:
         v = decimal_comma(c)
         return F.when(v != SENTINEL, v)
 
-    typed = raw.select(
-        "station_id", obs_ts().alias("obs_ts"), clean("co_gt").alias("co"),
-        clean("nox_gt").alias("nox"), clean("temp_c").alias("temp_c"),
-        clean("rel_humidity").alias("rel_humidity"), "ingest_ts",
-        *[F.col(c).alias(f"_raw_{c}") for c in raw.columns if c not in ("station_id", "ingest_ts")])
-    typed = typed.persist()
-    good = typed.filter(F.col("obs_ts").isNotNull()).select(
-        "station_id", "obs_ts", "co", "nox", "temp_c", "rel_humidity", "ingest_ts")
-    bad = typed.filter(F.col("obs_ts").isNull()).select(
-        "station_id", *[F.col(c).alias(c[len("_raw_"):]) for c in typed.columns if c.startswith("_raw_")],
-        "ingest_ts")
-    bad.write.mode("append").parquet(f"{base}/quarantine")
+    # The time filter moves below the de-duplication, so each row is shuffled once.
+    good = raw.filter(obs_ts().isNotNull()).select(
+        "station_id", obs_ts().alias("obs_ts"), clean("co_gt").alias("co"), clean("nox_gt").alias("nox"),
+        clean("temp_c").alias("temp_c"), clean("rel_humidity").alias("rel_humidity"), "ingest_ts")
+    raw.filter(obs_ts().isNull()).write.mode("append").parquet(f"{base}/quarantine")
     if not tbl.table_exists(spark, table):
         tbl.create_table(spark, table, good.schema, base)
     tbl.replace_rows(spark, table, good, base)
-    typed.unpersist()
     return spark.table(table)
 
 
-AIR_CLEAN_LOAD_SQL = f"""
-SELECT station_id, {OBS_TS_SQL} AS obs_ts,
-""" + ",\n".join(
-    f"  CASE WHEN {_num_sql(c)} = -200 THEN NULL ELSE {_num_sql(c)} END AS {o}"
-    for c, o in (("co_gt", "co"), ("nox_gt", "nox"), ("temp_c", "temp_c"),
-                 ("rel_humidity", "rel_humidity"))) + f""",
-  ingest_ts AT TIME ZONE 'UTC' AS ingest_ts
-FROM (SELECT DISTINCT * FROM air_readings) WHERE {OBS_TS_SQL} IS NOT NULL
-"""
-
-
 def air_table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per column of the raw table: type, rows, non-NULL and distinct values."""
     raw = read_table(spark, root, "air_readings")
@@ -136,12 +125,12 @@ AIR_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
 
 def co_alert_routing(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
     """High (> 8) and invalid (< 0) CO readings; each class also appended to
-    its own log as 'timestamp,value' lines."""
+    its own log as 'timestamp,value' lines, after those of earlier runs."""
     status = F.when(F.col("co") > HIGH, "high").when(F.col("co") < 0, "invalid")
     alerts = parsed(spark, root).select("station_id", "obs_ts", "co", status.alias("status")).filter(
         F.col("status").isNotNull())
     line = F.concat_ws(",", F.date_format("obs_ts", "yyyy-MM-dd HH:mm:ss"), F.col("co").cast("string"))
-    sinks.append_lines(alerts, log_path or scratch_path(spark, "co-alert-logs"), "status", line)
+    sinks.append_lines(alerts, log_path or os.path.join(checkpoint_root(spark), "co-alert-logs"), "status", line)
     return alerts
 
 

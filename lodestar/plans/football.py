@@ -26,8 +26,7 @@ def season_partition_export(spark: SparkSession, root: str, path: str | None = N
     The returned counts come from reading the written folder back.
     """
     out = path or scratch_path(spark, "game-scores-by-season")
-    sinks.write_partitioned(read_table(spark, root, "game_scores"), out, ["season"],
-                            spread_key=F.col("game_id"))
+    sinks.write_partitioned(read_table(spark, root, "game_scores"), out, ["season"])
     return sinks.rows_per_partition(spark, out, ["season"]).select(
         F.col("season").cast("int").alias("season"), "rows")
 

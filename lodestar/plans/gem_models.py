@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
@@ -242,3 +243,59 @@ def gem_regression_holdout(spark: SparkSession, root: str) -> DataFrame:
     price = pred.select(F.col("price").cast("double").alias("label"), F.exp("prediction").alias("prediction"))
     price_m = md.regression_metrics(price).select(F.lit("price").alias("scale"), "*")
     return log_m.unionByName(price_m)
+
+
+def _split_listings(rows: DataFrame, label) -> DataFrame:
+    """Listings with a label, a train or test mark and a fold for tuning."""
+    split = rs.hash_folds(rs.hash_split(rows, "listing_id", 0.2, SEED), "listing_id", FOLDS, SEED)
+    return split.withColumn("label", label)
+
+
+def gem_price_joint_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """Carat scale and intercept of a log-price model tuned as one pipeline on
+    training listings; the chosen pipeline is scored once on held-out ones."""
+    rows = listings(spark, root).filter(F.col("clarity").isNotNull() & F.col("depth").isNotNull()
+                                        & (F.col("carat") > 0) & (F.col("price") > 0))
+    data = _split_listings(rows, F.ln(F.col("price").cast("double")))
+    train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
+    prepare = md.FeaturePreparation(["carat", "depth", "table_pct"], ["cut", "color", "clarity"])
+    linear = LinearRegression(regParam=0.0, solver="normal")
+    grid = (ParamGridBuilder().addGrid(prepare.logged, [[], ["carat"]])
+            .addGrid(linear.fitIntercept, [True, False]).build())
+    cv = md.cross_validate(Pipeline(stages=[prepare, linear]), grid, RegressionEvaluator(metricName="mse"), train)
+    best = min(range(len(grid)), key=lambda i: cv.avgMetrics[i])
+    held_out = md.regression_metrics(cv.bestModel.transform(test)).first()["rmse"]
+    return spark.createDataFrame(
+        [("log" if setting[prepare.logged] else "plain", setting[linear.fitIntercept], math.sqrt(mse), i == best,
+          held_out if i == best else None) for i, (setting, mse) in enumerate(zip(grid, cv.avgMetrics))],
+        "carat_scale string, intercept boolean, cv_rmse double, chosen boolean, test_rmse double")
+
+
+def gem_price_model_ranking(spark: SparkSession, root: str, trees: int = 20, depth: int = 10) -> DataFrame:
+    """Linear, single-tree, bagged and random-forest models of price tuned on
+    training listings, then ranked once by held-out error."""
+    measured = F.col("depth").isNotNull() & (F.col("x") != 0) & (F.col("y") != 0) & (F.col("z") != 0)
+    data = _split_listings(listings(spark, root).filter(measured), F.col("price").cast("double"))
+    prepare = md.FeaturePreparation(NUMERIC, ["cut", "color"])
+    data = prepare.fit(data.filter(F.col("split") == "train")).transform(data).select(
+        "split", "fold", "label", "features").persist()
+    train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
+    tree = DecisionTreeRegressor(seed=SEED)
+    bagged = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=SEED)
+    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=SEED)
+    families = [
+        ("linear", LinearRegression(regParam=0.0, solver="normal"), ParamGridBuilder()),
+        ("tree", tree, ParamGridBuilder().addGrid(tree.maxDepth, [6, depth])
+         .addGrid(tree.minInstancesPerNode, [1, 10])),
+        ("bagged", bagged, ParamGridBuilder()),
+        ("forest", forest, ParamGridBuilder().addGrid(forest.featureSubsetStrategy, ["onethird", "0.6"])),
+    ]
+    rows = []
+    for family, model, grid in families:
+        cv = md.cross_validate(model, grid.build(), RegressionEvaluator(metricName="mse"), train)
+        rows.append((family, math.sqrt(min(cv.avgMetrics)),
+                     md.regression_metrics(cv.bestModel.transform(test)).first()["rmse"]))
+    data.unpersist()
+    rows.sort(key=lambda row: row[2])
+    return spark.createDataFrame([(*row, i + 1) for i, row in enumerate(rows)],
+                                 "family string, cv_rmse double, test_rmse double, rank int")

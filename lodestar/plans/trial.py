@@ -3,10 +3,14 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.distributions import binomial_cdf, normal_cdf
+from ..operators import models as md
 from ..operators import resample as rs
 from ..operators import summaries as st
 from ..sources.tables import read_table
@@ -147,6 +151,22 @@ def trial_proportion_test(spark: SparkSession, root: str, p0: float = 0.5) -> Da
         normal_cdf((F.col("m") + 0.5 - mu) / sd).alias("p_normal_cc"))
 
 
+def trial_pain_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Odds ratios of pain per year of age, month of duration, treatment and sex
+    from an unpenalized logistic regression over all reports."""
+    known = _coded(spark, root).dropna(subset=["pain", "sex", "age", "duration"])
+    # Equal reports enter the fit as one weighted row, so its size does not
+    # grow with the number of reports.
+    rows = known.groupBy("treatment", "sex", "age", "duration", "pain").agg(F.count(F.lit(1)).alias("reports"))
+    rows = rows.withColumn("label", (F.col("pain") == "Yes").cast("double")).persist()
+    prepared = md.FeaturePreparation(["age", "duration"], ["treatment", "sex"]).fit(rows)
+    model = LogisticRegression(weightCol="reports", regParam=0.0, maxIter=1000, tol=1e-12).fit(
+        prepared.transform(rows))
+    rows.unpersist()
+    return spark.createDataFrame([(name, math.exp(c)) for name, c in zip(prepared.names, model.coefficients)],
+                                 "term string, odds_ratio double")
+
+
 def trial_describe(spark: SparkSession, root: str) -> DataFrame:
     """Per treatment, count, mean, std, min, quartiles and max of age and duration."""
     coded = _coded(spark, root).filter(F.col("treatment").isNotNull())

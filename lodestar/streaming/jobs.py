@@ -34,6 +34,19 @@ def minute_windows(feed: DataFrame, delay: str = "3 days", size: str = "1 minute
                       F.col("window.end").alias("window_end"), "readings", "valid", "mean_mag")
 
 
+def activity_windows(feed: DataFrame, delay: str = "3 days", size: str = "30 seconds",
+                     slide: str = "15 seconds") -> DataFrame:
+    """Per-device overlapping windows of event time: readings, valid, mean and
+    spread of the magnitude."""
+    rows = feed.select("pid", epoch_millis_text("time").alias("event_ts"),
+                       text_vector_magnitude("x", "y", "z").alias("mag"))
+    agg = rows.withWatermark("event_ts", delay).groupBy("pid", F.window("event_ts", size, slide)).agg(
+        F.count(F.lit(1)).alias("readings"), F.count("mag").alias("valid"), F.avg("mag").alias("mean_mag"),
+        F.stddev_samp("mag").alias("std_mag"))
+    return agg.select("pid", F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "readings", "valid", "mean_mag", "std_mag")
+
+
 def windowed_magnitude_sums(feed: DataFrame, delay: str = "10 seconds", size: str = "1 minute") -> DataFrame:
     """Per-device magnitude sums in tumbling windows with a short watermark:
     readings older than the watermark are dropped and closed windows final."""
@@ -270,6 +283,18 @@ def clicked_impressions(impressions: DataFrame, clicks: DataFrame, imp_delay: st
     return imp.join(clk, cond, "leftSemi").select("ad_id", "impression_ts", "campaign")
 
 
+def campaign_click_delays(impressions: DataFrame, clicks: DataFrame, imp_delay: str = "10 seconds",
+                          click_delay: str = "20 seconds", size: str = "1 hour") -> DataFrame:
+    """Per campaign and window of click time: clicks that followed their
+    impression within the hour, and their mean delay in seconds."""
+    imp, clk, cond = _watermarked(impressions, clicks, imp_delay, click_delay)
+    delay_s = (F.unix_micros("click_ts") - F.unix_micros("impression_ts")) / 1e6
+    agg = imp.join(clk, cond).groupBy("campaign", F.window("click_ts", size)).agg(
+        F.count(F.lit(1)).alias("clicks"), F.avg(delay_s).alias("mean_delay_s"))
+    return agg.select("campaign", F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "clicks", "mean_delay_s")
+
+
 def click_full_join(impressions: DataFrame, clicks: DataFrame, imp_delay: str = "10 seconds",
                     click_delay: str = "20 seconds") -> DataFrame:
     """Full outer stream-stream join: matched pairs, lone impressions, lone clicks."""

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.summaries import attach_scalars
+
 
 def to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
              partition_by: Sequence[str] = (), available_now: bool = True,
@@ -56,13 +58,16 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows discarded as too late across the query's recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+def with_dropped(windows: DataFrame, fed: DataFrame, readings: str = "readings") -> DataFrame:
+    """Final windows with ``dropped_rows``: rows of ``fed`` that no window counts.
+
+    Spark's own counter sees rows after partial aggregation and forgets old
+    batches, so the number is taken from the data. Every window must be closed.
+    """
+    total = fed.agg(F.count(F.lit(1)).alias("_fed"))
+    counted = windows.agg(F.coalesce(F.sum(readings), F.lit(0)).alias("_counted"))
+    dropped = attach_scalars(total, counted).select((F.col("_fed") - F.col("_counted")).alias("dropped_rows"))
+    return attach_scalars(windows, dropped)
 
 
 def to_memory(df: DataFrame, name: str, mode: str = "append") -> StreamingQuery:

@@ -4,7 +4,6 @@ from lodestar.plans import air
 from oracle import assert_same
 
 CASES = [
-    (air.air_clean_load, air.AIR_CLEAN_LOAD_SQL),
     (air.air_table_profile, air.AIR_TABLE_PROFILE_SQL),
     (air.co_alert_routing, air.CO_ALERT_ROUTING_SQL),
     (air.co_outage_alerts, air.CO_OUTAGE_ALERTS_SQL),
