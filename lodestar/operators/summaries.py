@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop repeated rows.
 
-    With ``key``, rows equal in the key are known to be copies of each other,
-    so de-duplicating whole rows gives the same result. Whole rows are used
-    either way: grouping on every column cannot be narrowed by column pruning,
-    so several branches of one plan that start from the same table keep an
-    identical de-duplication step and Spark reuses its shuffle.
+    Grouping on every column cannot be narrowed by column pruning, so select
+    the key and the needed columns first. Branches of one plan that select the
+    same columns then share the scan and its shuffle.
     """
     return df.dropDuplicates()
 

@@ -36,7 +36,11 @@ def create_table(spark: SparkSession, name: str, schema: StructType, root: str)
 
 
 def _point(spark: SparkSession, name: str, path: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    """Make the table show the version at ``path``; readers always find a table."""
+    if table_exists(spark, name):
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(_quote(name))
+        return
     spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'")
 
 

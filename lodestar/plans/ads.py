@@ -46,8 +46,7 @@ def ad_campaign_ctr(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign: impressions, impressions clicked within an hour, distinct
     attributed clicks and click-through rate, best first."""
     imp = read_table(spark, root, "ad_impressions").select("ad_id", "impression_ts", "campaign")
-    clk = st.distinct_rows(read_table(spark, root, "ad_clicks").select("click_id", "ad_id", "click_ts"),
-                           "click_id")
+    clk = st.distinct_rows(read_table(spark, root, "ad_clicks").select("click_id", "ad_id", "click_ts"))
     per_impression = interval_join(imp, clk).groupBy("ad_id", "campaign").agg(
         F.count("click_id").alias("_clicks"))
     out = per_impression.groupBy("campaign").agg(
@@ -72,8 +71,7 @@ FROM p GROUP BY campaign ORDER BY ctr DESC, campaign
 def ad_click_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per device, clicks credited to an impression within the hour, and the
     reasons why the others are not."""
-    clk = st.distinct_rows(read_table(spark, root, "ad_clicks").select("click_id", "ad_id", "click_ts", "device"),
-                           "click_id")
+    clk = st.distinct_rows(read_table(spark, root, "ad_clicks").select("click_id", "ad_id", "click_ts", "device"))
     imp = read_table(spark, root, "ad_impressions").select("ad_id", "impression_ts")
     shown, clicked = F.col("impression_ts"), F.col("click_ts")
     deadline = shown + F.expr(WITHIN)

@@ -12,9 +12,10 @@ from ..session import scratch_path
 from ..sources.tables import read_table
 
 
-def games(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct games (copies share a ``game_id``)."""
-    return st.distinct_rows(read_table(spark, root, "game_scores"), "game_id")
+def games(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``columns`` (all when none are named) of the distinct games; copies share a ``game_id``."""
+    table = read_table(spark, root, "game_scores")
+    return st.distinct_rows(table.select("game_id", *columns) if columns else table)
 
 
 GAMES_SQL = "(SELECT DISTINCT * FROM game_scores)"
@@ -38,7 +39,7 @@ SELECT season, COUNT(*) AS rows FROM game_scores GROUP BY season
 
 def week_moment_partials(spark: SparkSession, root: str, target: str = "aq1") -> DataFrame:
     """Per season and week: count, sum and sum of squares of ``target``."""
-    return st.moments_partial(games(spark, root), ["season", "week"], target)
+    return st.moments_partial(games(spark, root, "season", "week", target), ["season", "week"], target)
 
 
 WEEK_MOMENT_PARTIALS_SQL = f"""
@@ -63,7 +64,7 @@ FROM {GAMES_SQL} GROUP BY week
 def home_team_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per home team: games, mean and exact median points, mean yards, worst
     points allowed."""
-    return games(spark, root).groupBy("home_team").agg(
+    return games(spark, root, "home_team", "h_final", "a_final", "h_total_yds").groupBy("home_team").agg(
         F.count(F.lit(1)).alias("games"), F.avg("h_final").alias("mean_points"),
         F.median(F.col("h_final").cast("double")).alias("median_points"),
         F.avg("h_total_yds").alias("mean_yards"), F.max("a_final").alias("max_allowed"))
@@ -86,7 +87,7 @@ def quarter_points_long(spark: SparkSession, root: str) -> DataFrame:
         for period, suffix in PERIODS:
             cells.append(F.struct(F.lit(side).alias("side"), F.lit(period).alias("period"),
                                   F.col(prefix + suffix).alias("points")))
-    return games(spark, root).select("game_id", F.inline(F.array(*cells)))
+    return games(spark, root, *[side + p for side in "ha" for _, p in PERIODS]).select("game_id", F.inline(F.array(*cells)))
 
 
 QUARTER_POINTS_LONG_SQL = f"""
@@ -98,7 +99,7 @@ SELECT game_id, side, period, points FROM (
 
 def total_yards_histogram(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram of home total yards."""
-    return st.histogram(games(spark, root), "h_total_yds", bins)
+    return st.histogram(games(spark, root, "h_total_yds"), "h_total_yds", bins)
 
 
 TOTAL_YARDS_HISTOGRAM_SQL = f"""
@@ -116,7 +117,7 @@ FROM lim, (SELECT range AS bin FROM range(1, 11)) g LEFT JOIN c ON c.bin = g.bin
 
 def total_yards_density(spark: SparkSession, root: str, points: int = 50) -> DataFrame:
     """Gaussian kernel density of home total yards on an even grid."""
-    return st.kernel_density(games(spark, root), "h_total_yds", points)
+    return st.kernel_density(games(spark, root, "h_total_yds"), "h_total_yds", points)
 
 
 TOTAL_YARDS_DENSITY_SQL = f"""
@@ -133,7 +134,7 @@ FROM g, v GROUP BY j, point, n, h
 
 def total_yards_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per season, box-plot statistics of home total yards."""
-    return st.box_stats(games(spark, root), ["season"], "h_total_yds")
+    return st.box_stats(games(spark, root, "season", "h_total_yds"), ["season"], "h_total_yds")
 
 
 TOTAL_YARDS_BOX_STATS_SQL = f"""
@@ -152,7 +153,7 @@ GROUP BY q.season, n, q1, median, q3
 
 def yards_points_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per season, least-squares line of home points on home total yards."""
-    rows = games(spark, root).filter(F.col("h_total_yds").isNotNull())
+    rows = games(spark, root, "season", "h_total_yds", "h_final").filter(F.col("h_total_yds").isNotNull())
     return st.trend_line(rows, ["season"], "h_total_yds", "h_final")
 
 
@@ -174,7 +175,7 @@ MEASURES = ["h_final", "a_final", "h_total_yds", "a_total_yds", "h_turnovers", "
 
 def game_corr_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson r for every ordered pair of box-score measures."""
-    return st.corr_matrix(games(spark, root), MEASURES)
+    return st.corr_matrix(games(spark, root, *MEASURES), MEASURES)
 
 
 def _corr_sql(a: str, b: str) -> str:
@@ -191,7 +192,7 @@ GAME_CORR_MATRIX_SQL = "\nUNION ALL\n".join(_corr_sql(a, b) for a in MEASURES fo
 
 def team_season_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every team crossed with every season: home and away games, 0 if none."""
-    g = games(spark, root)
+    g = games(spark, root, "season", "home_team", "away_team")
     home = g.groupBy(F.col("home_team").alias("team"), "season").agg(
         F.count(F.lit(1)).alias("home_games"))
     away = g.groupBy(F.col("away_team").alias("team"), "season").agg(
@@ -219,7 +220,7 @@ LEFT JOIN a ON a.team = t.team AND a.season = s.season
 
 def team_season_home_wins(spark: SparkSession, root: str) -> DataFrame:
     """Home games, home wins and win share per team and season."""
-    return games(spark, root).groupBy("home_team", "season").agg(
+    return games(spark, root, "home_team", "season", "h_final", "a_final").groupBy("home_team", "season").agg(
         F.count(F.lit(1)).alias("home_games"),
         F.count_if(F.col("h_final") > F.col("a_final")).alias("home_wins")).withColumn(
         "win_share", F.col("home_wins") / F.col("home_games"))
@@ -235,7 +236,7 @@ FROM {GAMES_SQL} GROUP BY home_team, season
 
 def weekday_stacked_counts(spark: SparkSession, root: str) -> DataFrame:
     """Games per season and weekday with cumulative offsets within the season."""
-    return st.stacked_offsets(games(spark, root), "season", "day")
+    return st.stacked_offsets(games(spark, root, "season", "day"), "season", "day")
 
 
 WEEKDAY_STACKED_COUNTS_SQL = f"""

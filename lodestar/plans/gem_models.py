@@ -280,9 +280,11 @@ def gem_price_model_ranking(spark: SparkSession, root: str, trees: int = 20, dep
     data = prepare.fit(data.filter(F.col("split") == "train")).transform(data).select(
         "split", "fold", "label", "features").persist()
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
-    tree = DecisionTreeRegressor(seed=SEED)
-    bagged = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=SEED)
-    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=SEED)
+    # Prices rise steeply among the few largest stones; 256 bins let trees split those.
+    tree = DecisionTreeRegressor(maxBins=256, seed=SEED)
+    bagged = RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=256, featureSubsetStrategy="all",
+                                   seed=SEED)
+    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=256, seed=SEED)
     families = [
         ("linear", LinearRegression(regParam=0.0, solver="normal"), ParamGridBuilder()),
         ("tree", tree, ParamGridBuilder().addGrid(tree.maxDepth, [6, depth])

@@ -17,10 +17,12 @@ CLARITY_LEVELS = ["I1", "IF", "SI1", "SI2", "VS1", "VS2", "VVS1", "VVS2"]
 NUMERIC = ["carat", "depth", "table_pct", "x", "y", "z"]
 
 
-def listings(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct listings with ``cut`` matched case-insensitively to its level."""
-    df = st.distinct_rows(read_table(spark, root, "gem_listings"), "listing_id")
-    return df.withColumn("cut", canonical_cut(F.col("cut")))
+def listings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``columns`` (all when none are named) of the distinct listings, with
+    ``cut`` matched case-insensitively to its level."""
+    table = read_table(spark, root, "gem_listings")
+    df = st.distinct_rows(table.select("listing_id", *columns) if columns else table)
+    return df.withColumn("cut", canonical_cut(F.col("cut"))) if "cut" in df.columns else df
 
 
 def canonical_cut(c: Column) -> Column:
@@ -39,7 +41,7 @@ LISTINGS_SQL = "(SELECT * REPLACE (" + "CASE lower(trim(cut)) " + " ".join(
 def gem_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact price quantiles and interquartile range per cut."""
     probs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    q = listings(spark, root).filter(F.col("cut").isNotNull()).groupBy("cut").agg(
+    q = listings(spark, root, "cut", "price").filter(F.col("cut").isNotNull()).groupBy("cut").agg(
         F.count(F.lit(1)).alias("n"), st.exact_quantiles("price", probs).alias("_q"))
     names = ["p10", "p25", "p50", "p75", "p90"]
     return q.select("cut", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
@@ -58,7 +60,7 @@ FROM {LISTINGS_SQL} WHERE cut IS NOT NULL GROUP BY cut
 def gem_price_by_cut_color(spark: SparkSession, root: str) -> DataFrame:
     """Mean price and count for every observed cut and color pair, empty
     pairs included with NULL mean."""
-    g = listings(spark, root)
+    g = listings(spark, root, "cut", "color", "price")
     cells = g.groupBy("cut", "color").agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean_price"))
     observed = cells.filter(F.col("cut").isNotNull() & F.col("color").isNotNull())
     grid = st.level_grid(observed, ["cut", "color"])
@@ -77,7 +79,7 @@ LEFT JOIN c ON c.cut = a.cut AND c.color = b.color
 
 def gem_carat_price_spearman(spark: SparkSession, root: str) -> DataFrame:
     """Spearman rank correlation of carat and price, average ranks for ties."""
-    return st.spearman(listings(spark, root), "carat", "price")
+    return st.spearman(listings(spark, root, "carat", "price"), "carat", "price")
 
 
 GEM_CARAT_PRICE_SPEARMAN_SQL = f"""
@@ -100,7 +102,7 @@ def with_expensive(df: DataFrame) -> DataFrame:
 
 def gem_price_label(spark: SparkSession, root: str) -> DataFrame:
     """Each listing labelled expensive when priced above the median."""
-    return with_expensive(listings(spark, root)).select("listing_id", "price", "expensive")
+    return with_expensive(listings(spark, root, "price")).select("listing_id", "price", "expensive")
 
 
 GEM_PRICE_LABEL_SQL = f"""
@@ -152,13 +154,13 @@ FROM g, m
 def gem_train_test_split(spark: SparkSession, root: str, test_share: float = 0.2,
                          seed: int = 42) -> DataFrame:
     """Repeatable train/test assignment from a hash of listing id and seed."""
-    return rs.hash_split(listings(spark, root).select("listing_id"), "listing_id", test_share, seed)
+    return rs.hash_split(read_table(spark, root, "gem_listings").select("listing_id").distinct(), "listing_id", test_share, seed)
 
 
 def gem_price_by_clarity_box(spark: SparkSession, root: str) -> DataFrame:
     """Per clarity level, box-plot statistics of price (quartiles, whiskers
     at the last price within 1.5 IQR, outlier count)."""
-    g = listings(spark, root).filter(F.col("clarity").isNotNull())
+    g = listings(spark, root, "clarity", "price").filter(F.col("clarity").isNotNull())
     return st.box_stats(g, ["clarity"], "price")
 
 

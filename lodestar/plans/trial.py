@@ -16,9 +16,10 @@ from ..operators import summaries as st
 from ..sources.tables import read_table
 
 
-def reports(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct reports."""
-    return st.distinct_rows(read_table(spark, root, "trial_reports"), "report_id")
+def reports(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``columns`` (all when none are named) of the distinct reports."""
+    table = read_table(spark, root, "trial_reports")
+    return st.distinct_rows(table.select("report_id", *columns) if columns else table)
 
 
 REPORTS_SQL = "(SELECT DISTINCT * FROM trial_reports)"
@@ -41,7 +42,7 @@ PAIN_SQL = "CASE lower(trim(pain)) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' END
 
 def clinic_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Reports per clinic, most frequent first."""
-    return st.value_counts(reports(spark, root), "clinic")
+    return st.value_counts(reports(spark, root, "clinic"), "clinic")
 
 
 CLINIC_VALUE_COUNTS_SQL = f"""
@@ -50,14 +51,15 @@ GROUP BY clinic ORDER BY count DESC, clinic
 """
 
 
-def _coded(spark: SparkSession, root: str) -> DataFrame:
-    return reports(spark, root).select(clean_treatment().alias("treatment"), "sex",
-                                       clean_pain().alias("pain"), "age", "duration")
+def _coded(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``columns`` of the distinct reports, treatment and pain in their clean spelling."""
+    clean = {"treatment": clean_treatment(), "pain": clean_pain()}
+    return reports(spark, root, *columns).select(*[clean.get(c, F.col(c)).alias(c) for c in columns])
 
 
 def trial_crosstab_margins(spark: SparkSession, root: str) -> DataFrame:
     """Treatment by pain counts with 'All' margins, zero cells included."""
-    coded = _coded(spark, root).filter(F.col("treatment").isNotNull() & F.col("pain").isNotNull())
+    coded = _coded(spark, root, "treatment", "pain").filter(F.col("treatment").isNotNull() & F.col("pain").isNotNull())
     return st.crosstab_margins(coded, ["treatment"], "pain")
 
 
@@ -77,7 +79,7 @@ UNION ALL SELECT 'All', 'All', CAST(COALESCE(SUM(count), 0) AS BIGINT) FROM cell
 
 def trial_crosstab_multiway(spark: SparkSession, root: str) -> DataFrame:
     """Treatment and sex by pain, with full-row, column and grand margins."""
-    coded = _coded(spark, root).filter(F.col("treatment").isNotNull() & F.col("sex").isNotNull()
+    coded = _coded(spark, root, "treatment", "sex", "pain").filter(F.col("treatment").isNotNull() & F.col("sex").isNotNull()
                                        & F.col("pain").isNotNull())
     return st.crosstab_margins(coded, ["treatment", "sex"], "pain")
 
@@ -99,7 +101,7 @@ UNION ALL SELECT 'All', 'All', 'All', CAST(COALESCE(SUM(count), 0) AS BIGINT) FR
 
 def trial_conditional_crosstab(spark: SparkSession, root: str, sex: str = "F") -> DataFrame:
     """Treatment by pain counts within one sex, zero cells included."""
-    coded = _coded(spark, root).filter((F.col("sex") == sex) & F.col("treatment").isNotNull()
+    coded = _coded(spark, root, "treatment", "sex", "pain").filter((F.col("sex") == sex) & F.col("treatment").isNotNull()
                                        & F.col("pain").isNotNull())
     return st.crosstab(coded, ["treatment"], "pain")
 
@@ -118,7 +120,7 @@ LEFT JOIN f ON f.treatment = g.treatment AND f.pain = g.pain GROUP BY 1, 2
 def trial_pain_rate_by_age(spark: SparkSession, root: str, start: int = 40, width: int = 10,
                            end: int = 100) -> DataFrame:
     """Share of reports with pain per right-closed ten-year age band."""
-    coded = _coded(spark, root).select(
+    coded = _coded(spark, root, "age", "pain").select(
         "age", F.when(F.col("pain") == "Yes", 1.0).when(F.col("pain") == "No", 0.0).alias("y"))
     return st.binned_rate(coded, "age", "y", start, width, end).withColumnRenamed(
         "rate", "pain_rate")
@@ -139,7 +141,7 @@ FROM (SELECT range AS band FROM range(1, 7)) g LEFT JOIN s ON s.band = g.band
 def trial_proportion_test(spark: SparkSession, root: str, p0: float = 0.5) -> DataFrame:
     """Per treatment: exact binomial lower tail of the pain count and its
     normal approximations with and without continuity correction."""
-    coded = _coded(spark, root).filter(F.col("pain").isNotNull() & F.col("treatment").isNotNull())
+    coded = _coded(spark, root, "treatment", "pain").filter(F.col("pain").isNotNull() & F.col("treatment").isNotNull())
     counts = coded.groupBy("treatment").agg(F.count(F.lit(1)).alias("n"),
                                             F.count_if(F.col("pain") == "Yes").alias("m"))
     mu = F.col("n") * p0
@@ -154,7 +156,7 @@ def trial_proportion_test(spark: SparkSession, root: str, p0: float = 0.5) -> Da
 def trial_pain_odds(spark: SparkSession, root: str) -> DataFrame:
     """Odds ratios of pain per year of age, month of duration, treatment and sex
     from an unpenalized logistic regression over all reports."""
-    known = _coded(spark, root).dropna(subset=["pain", "sex", "age", "duration"])
+    known = _coded(spark, root, "treatment", "sex", "pain", "age", "duration").dropna(subset=["pain", "sex", "age", "duration"])
     # Equal reports enter the fit as one weighted row, so its size does not
     # grow with the number of reports.
     rows = known.groupBy("treatment", "sex", "age", "duration", "pain").agg(F.count(F.lit(1)).alias("reports"))
@@ -169,7 +171,7 @@ def trial_pain_odds(spark: SparkSession, root: str) -> DataFrame:
 
 def trial_describe(spark: SparkSession, root: str) -> DataFrame:
     """Per treatment, count, mean, std, min, quartiles and max of age and duration."""
-    coded = _coded(spark, root).filter(F.col("treatment").isNotNull())
+    coded = _coded(spark, root, "treatment", "age", "duration").filter(F.col("treatment").isNotNull())
     return st.describe(coded, ["treatment"], ["age", "duration"])
 
 
@@ -187,7 +189,7 @@ FROM l WHERE treatment IS NOT NULL GROUP BY treatment, variable
 def trial_bootstrap_duration(spark: SparkSession, root: str, replicates: int = 1000,
                              seed: int = 7) -> DataFrame:
     """Bootstrap distribution of the mean pain duration, with its tail share."""
-    return rs.bootstrap_mean(reports(spark, root), "duration", replicates, seed)
+    return rs.bootstrap_mean(reports(spark, root, "duration"), "duration", replicates, seed)
 
 
 def trial_resample_rows(spark: SparkSession, root: str, n: int = 5, seed: int = 11) -> DataFrame:
@@ -197,7 +199,7 @@ def trial_resample_rows(spark: SparkSession, root: str, n: int = 5, seed: int =
 
 def trial_standardize(spark: SparkSession, root: str) -> DataFrame:
     """z-scores of age and duration from whole-table moments."""
-    df = reports(spark, root).select("report_id", "age", "duration")
+    df = reports(spark, root, "age", "duration")
     return st.standardize(df, "report_id", ["age", "duration"])
 
 

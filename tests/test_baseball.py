@@ -36,3 +36,14 @@ def test_table_maintenance_law(spark, sf001):
     inserted = bb.hof_inductees(spark, sf001)
     deleted = inserted.filter("year_id < 1960 AND lower(category) = 'umpire'")
     assert final.count() == inserted.count() - deleted.count()
+
+
+def test_every_table_version_stays_readable(spark, sf001, tmp_path):
+    from lodestar.operators import tables as tbl
+    spark.sql("CREATE DATABASE IF NOT EXISTS versions")
+    final = bb.inductee_table_maintenance(spark, sf001, "versions", str(tmp_path)).count()
+    inserted = bb.hof_inductees(spark, sf001).count()
+    counts = sorted(spark.read.parquet(str(p)).count() for p in tmp_path.glob("v-*"))
+    assert counts == sorted([0, inserted, inserted, final])
+    tbl.drop_table(spark, "versions.inductees")
+    assert not tbl.table_exists(spark, "versions.inductees")

@@ -83,3 +83,51 @@ def test_tuned_classifiers_on_held_out_rows(spark, sf0001):
     assert all(r.test_accuracy > 0.75 for r in rows)
     by_rank = sorted(rows, key=lambda r: r["rank"])
     assert [r.test_accuracy for r in by_rank] == sorted((r.test_accuracy for r in rows), reverse=True)
+
+
+def test_preparation_and_model_tuned_together(spark, sf001):
+    rows = {(r.carat_scale, r.intercept): r for r in gm.gem_price_joint_tuning(spark, sf001).collect()}
+    assert len(rows) == 4 and [k for k, r in rows.items() if r.chosen] == [("log", True)]
+    assert rows["log", True].cv_rmse == min(r.cv_rmse for r in rows.values())
+    assert rows["log", True].test_rmse <= 0.2
+    assert all(r.test_rmse is None for k, r in rows.items() if k != ("log", True))
+
+
+def test_preparation_learns_levels_from_fitted_rows(spark):
+    from pyspark.ml.functions import vector_to_array
+    from lodestar.operators.models import FeaturePreparation
+    fitted = spark.createDataFrame([(1.0, "b"), (2.0, "a"), (3.0, None), (4.0, "c")], "n double, k string")
+    model = FeaturePreparation(["n"], ["k"], logged=["n"]).fit(fitted)
+    other = spark.createDataFrame([(1.0, "c"), (1.0, "a"), (1.0, "unseen"), (1.0, None)], "n double, k string")
+    got = [r.f for r in model.transform(other).select(vector_to_array("features").alias("f")).collect()]
+    assert model.names == ["n", "k=b", "k=c"]
+    assert got == [[0.0, 0.0, 1.0], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]]
+
+
+def test_price_models_ranked_on_held_out_listings(spark, sf001):
+    rows = {r.family: r for r in gm.gem_price_model_ranking(spark, sf001).collect()}
+    assert set(rows) == {"linear", "tree", "bagged", "forest"}
+    assert rows["bagged"].cv_rmse <= 1.2 * rows["tree"].cv_rmse
+    errors = [r.test_rmse for r in sorted(rows.values(), key=lambda r: r["rank"])]
+    assert errors == sorted(errors)
+    test = gems.gem_train_test_split(spark, sf001).filter("split = 'test'")
+    spread = gems.listings(spark, sf001).join(test, "listing_id").agg({"price": "stddev"}).first()[0]
+    assert max(errors) <= 0.75 * spread
+
+
+def test_pain_odds_solve_the_likelihood_equations(spark, sf001):
+    from lodestar.plans import trial
+    odds = {r.term: r.odds_ratio for r in trial.trial_pain_odds(spark, sf001).collect()}
+    data = trial._coded(spark, sf001, "treatment", "sex", "pain", "age", "duration").dropna(subset=["pain", "sex", "age", "duration"]).toPandas()
+    y = (data.pain == "Yes").to_numpy(float)
+    columns = {"age": data.age, "duration": data.duration}
+    for name in ("treatment", "sex"):
+        columns |= {f"{name}={v}": data[name] == v for v in sorted(data[name].dropna().unique())[1:]}
+    assert set(odds) == set(columns)
+    x = np.column_stack([np.ones(len(data)), *[np.asarray(c, float) for c in columns.values()]])
+    beta = np.zeros(x.shape[1])
+    for _ in range(30):  # Newton's method
+        p = 1 / (1 + np.exp(-x @ beta))
+        beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x, x.T @ (y - p))
+    for name, b in zip(columns, beta[1:]):
+        assert odds[name] == pytest.approx(np.exp(b), rel=1e-5)
