@@ -22,16 +22,17 @@ UNB = Window.unboundedPreceding
 
 def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
          sums: Mapping[str, Column] | None = None, maxes: Mapping[str, Column] | None = None,
-         history: tuple[str, int] | None = None) -> DataFrame:
+         firsts: Mapping[str, Column] | None = None, history: tuple[str, int] | None = None) -> DataFrame:
     """Add global running values per key, in ``order``.
 
     ``sums``: name -> expression, running inclusive sum (NULL counts as 0).
     ``maxes``: name -> expression, running inclusive maximum (NULL skipped).
+    ``firsts``: name -> expression, its value at the key's first row, on every row.
     ``history``: (column, k) adds ``<column>_recent``, the array of the last
     ``k + 1`` values up to and including this row, oldest first.
     ``bucket`` must not decrease along ``order`` within a key.
     """
-    sums, maxes = dict(sums or {}), dict(maxes or {})
+    sums, maxes, firsts = dict(sums or {}), dict(maxes or {}), dict(firsts or {})
     keys = list(keys)
     df = df.withColumn("_bucket", bucket)
     part = keys + ["_bucket"]
@@ -45,6 +46,9 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
     for name, expr in maxes.items():
         local[name] = f"_lm_{name}"
         cols.append(F.max(expr).over(upto).alias(local[name]))
+    for name, expr in firsts.items():
+        local[name] = f"_lf_{name}"
+        cols.append(F.first(expr).over(upto).alias(local[name]))
     if history is not None:
         col, k = history
         cols.append(F.count(F.lit(1)).over(w.rowsBetween(UNB, Window.unboundedFollowing)).alias("_bn"))
@@ -56,6 +60,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
     # of the input and the summary needs no shuffle of its own.
     summary_aggs = [F.max_by(F.col(local[n]), F.col("_rn")).alias(f"_bt_{n}") for n in sums]
     summary_aggs += [F.max(F.col(local[n])).alias(f"_bm_{n}") for n in maxes]
+    summary_aggs += [F.max(F.col(local[n])).alias(f"_bf_{n}") for n in firsts]
     if history is not None:
         col, k = history
         summary_aggs.append(F.array_sort(F.collect_list(F.when(
@@ -66,6 +71,8 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(UNB, -1)
     prefix_cols = [F.sum(f"_bt_{n}").over(before).alias(f"_pt_{n}") for n in sums]
     prefix_cols += [F.max(f"_bm_{n}").over(before).alias(f"_pm_{n}") for n in maxes]
+    through = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(UNB, 0)
+    prefix_cols += [F.first(f"_bf_{n}").over(through).alias(n) for n in firsts]
     if history is not None:
         col, k = history
         recent = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(-k, -1)
@@ -84,7 +91,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
         out = out.withColumn(n, F.coalesce(F.col(f"_pt_{n}"), F.lit(0)) + F.col(local[n]))
     for n in maxes:
         out = out.withColumn(n, F.greatest(F.col(f"_pm_{n}"), F.col(local[n])))
-    drop = [c for c in out.columns if c.startswith(("_ls_", "_lm_", "_pt_", "_pm_"))]
+    drop = [c for c in out.columns if c.startswith(("_ls_", "_lm_", "_lf_", "_pt_", "_pm_"))]
     if history is not None:
         col, k = history
         full = F.concat(F.coalesce(F.col("_ctx"), F.array().cast(f"array<{df.schema[col].dataType.simpleString()}>")),
@@ -126,19 +133,20 @@ def rolling_mean_std(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 def running_moments(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
                     value: str) -> DataFrame:
-    """Count, mean, sample variance and std of all rows so far per key."""
-    x = F.col(value).cast("double")
-    out = scan(df, keys, order, bucket,
-               sums={"n": F.lit(1).cast("long"), "_sx": x, "_sxx": x * x},
-               maxes={"_hi": x, "_nlo": -x})
+    """Count, mean, sample variance and std of all rows so far per key.
+
+    Sums run over differences from the key's first value, so a large common
+    offset costs no digits and equal values have a variance of exactly 0.
+    """
+    df = scan(df, keys, order, bucket, firsts={"_x0": F.col(value).cast("double")})
+    d = F.col(value).cast("double") - F.col("_x0")
+    out = scan(df, keys, order, bucket, sums={"n": F.lit(1).cast("long"), "_sd": d, "_sdd": d * d})
     n = F.col("n")
-    mean = F.col("_sx") / n
-    spread = F.greatest(F.col("_sxx") - F.col("_sx") * F.col("_sx") / n, F.lit(0.0))
-    var = F.when(n < 2, F.lit(None).cast("double")).when(
-        F.col("_hi") == -F.col("_nlo"), F.lit(0.0)).otherwise(spread / (n - 1))
-    return (out.withColumn("running_mean", mean).withColumn("running_var", var)
+    spread = F.greatest(F.col("_sdd") - F.col("_sd") * F.col("_sd") / n, F.lit(0.0))
+    return (out.withColumn("running_mean", F.col("_x0") + F.col("_sd") / n)
+            .withColumn("running_var", F.when(n >= 2, spread / (n - 1)))
             .withColumn("running_std", F.sqrt(F.col("running_var")))
-            .drop("_sx", "_sxx", "_hi", "_nlo"))
+            .drop("_x0", "_sd", "_sdd"))
 
 
 def trend_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
@@ -158,6 +166,7 @@ def trend_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
     d_before = F.when(size >= 3, direction(prev, prev2))
     first = first.withColumn("direction", d_now).withColumn(
         "_change", F.when((F.col("_pos") == 2) | (d_now != d_before), F.col("_pos")))
+    # _pos follows ``order`` and leaves no ties to sort a second time.
     second = scan(first, keys, [F.col("_pos")], bucket, maxes={"_start": F.col("_change")})
     return (second.withColumn("run_length", F.when(F.col("_pos") == 1, F.lit(0).cast("long"))
                               .otherwise(F.col("_pos") - F.col("_start") + 1))

@@ -59,7 +59,7 @@ def _coded(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 def trial_crosstab_margins(spark: SparkSession, root: str) -> DataFrame:
     """Treatment by pain counts with 'All' margins, zero cells included."""
-    coded = _coded(spark, root, "treatment", "pain").filter(F.col("treatment").isNotNull() & F.col("pain").isNotNull())
+    coded = _coded(spark, root, "treatment", "pain").dropna()
     return st.crosstab_margins(coded, ["treatment"], "pain")
 
 
@@ -79,8 +79,7 @@ UNION ALL SELECT 'All', 'All', CAST(COALESCE(SUM(count), 0) AS BIGINT) FROM cell
 
 def trial_crosstab_multiway(spark: SparkSession, root: str) -> DataFrame:
     """Treatment and sex by pain, with full-row, column and grand margins."""
-    coded = _coded(spark, root, "treatment", "sex", "pain").filter(F.col("treatment").isNotNull() & F.col("sex").isNotNull()
-                                       & F.col("pain").isNotNull())
+    coded = _coded(spark, root, "treatment", "sex", "pain").dropna()
     return st.crosstab_margins(coded, ["treatment", "sex"], "pain")
 
 
@@ -101,8 +100,7 @@ UNION ALL SELECT 'All', 'All', 'All', CAST(COALESCE(SUM(count), 0) AS BIGINT) FR
 
 def trial_conditional_crosstab(spark: SparkSession, root: str, sex: str = "F") -> DataFrame:
     """Treatment by pain counts within one sex, zero cells included."""
-    coded = _coded(spark, root, "treatment", "sex", "pain").filter((F.col("sex") == sex) & F.col("treatment").isNotNull()
-                                       & F.col("pain").isNotNull())
+    coded = _coded(spark, root, "treatment", "sex", "pain").dropna().filter(F.col("sex") == sex)
     return st.crosstab(coded, ["treatment"], "pain")
 
 
@@ -141,7 +139,7 @@ FROM (SELECT range AS band FROM range(1, 7)) g LEFT JOIN s ON s.band = g.band
 def trial_proportion_test(spark: SparkSession, root: str, p0: float = 0.5) -> DataFrame:
     """Per treatment: exact binomial lower tail of the pain count and its
     normal approximations with and without continuity correction."""
-    coded = _coded(spark, root, "treatment", "pain").filter(F.col("pain").isNotNull() & F.col("treatment").isNotNull())
+    coded = _coded(spark, root, "treatment", "pain").dropna()
     counts = coded.groupBy("treatment").agg(F.count(F.lit(1)).alias("n"),
                                             F.count_if(F.col("pain") == "Yes").alias("m"))
     mu = F.col("n") * p0
@@ -156,7 +154,8 @@ def trial_proportion_test(spark: SparkSession, root: str, p0: float = 0.5) -> Da
 def trial_pain_odds(spark: SparkSession, root: str) -> DataFrame:
     """Odds ratios of pain per year of age, month of duration, treatment and sex
     from an unpenalized logistic regression over all reports."""
-    known = _coded(spark, root, "treatment", "sex", "pain", "age", "duration").dropna(subset=["pain", "sex", "age", "duration"])
+    known = _coded(spark, root, "treatment", "sex", "pain", "age", "duration").dropna(
+        subset=["pain", "sex", "age", "duration"])
     # Equal reports enter the fit as one weighted row, so its size does not
     # grow with the number of reports.
     rows = known.groupBy("treatment", "sex", "age", "duration", "pain").agg(F.count(F.lit(1)).alias("reports"))

@@ -3,6 +3,7 @@ bucket size."""
 
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,12 @@ def test_sentinel_runs(spark, width):
     values = [-200.0, -1.0, -200.0, 3.0, -200.0, None, -1.0, -200.0, -200.0]
     got = sr.sentinel_runs(_frame(spark, values), ["k"], [F.col("t")], F.floor(F.col("t") / width), "v", "t")
     assert sorted((r.run_start, r.run_end, r.length) for r in got.collect()) == [(0, 2, 2), (4, 4, 1), (7, 8, 2)]
+
+
+@pytest.mark.parametrize("width", [1, 100])
+def test_running_variance_keeps_its_digits(spark, width):
+    values = [1e9 + d for d in (0, 1, 2, 1, 0.5)]
+    got = {r.t: r for r in sr.running_moments(_frame(spark, values), ["k"], [F.col("t")],
+                                              F.floor(F.col("t") / width), "v").collect()}
+    for i in range(1, len(values)):
+        assert got[i].running_var == pytest.approx(statistics.variance(values[:i + 1]), rel=1e-9)
