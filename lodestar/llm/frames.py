@@ -31,4 +31,17 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-
+def join_counted(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join with a table of one row per key, whose ``times`` says how many
+    of ``rows`` have the key.
+
+    A key with over a thousandth of these rows would burden one task. There are
+    fewer than a thousand such keys, so they go to every executor and their rows
+    stay where they are; only the others are shuffled.
+    """
+    keys = staged(keys, "keys")
+    total = keys.agg(F.sum("times")).first()[0] or 0
+    often = F.col("times") > total / 1000
+    frequent = F.broadcast(keys.where(often).drop("times"))
+    rare = rows.join(frequent.select(*on), on, "left_anti").join(keys.where(~often).drop("times"), on)
+    return rows.join(frequent, on).unionByName(rare)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.frames import spare, staged
+from lodestar.llm.frames import join_counted, spare, staged
 
 #: Windows around one anchor that a task puts in suffix order at once.
 MOST_WINDOWS = 200_000
@@ -195,10 +195,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     window = near.where("hash is not null")
     same = window.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("place", "key", "at")).alias("first")).where("times > 1")
     later = (F.struct("place", "key", "at") != F.col("first")) if keep_first else F.lit(True)
-    spans = near.where("hash is null").select("key", "at", "n").union(window.join(same, "hash").where(later).select("key", "at", "n"))
-    repeated = kinds.where("times > 1").select("anchor", "whole", "first")
+    spans = near.where("hash is null").select("key", "at", "n").union(join_counted(window, same, ["hash"]).where(later).select("key", "at", "n"))
+    repeated = kinds.where("times > 1").select("anchor", "whole", "first", "times")
     later = (F.struct("key", "at") != F.struct("first.key", "first.at")) if keep_first else F.lit(True)
-    spans = spans.union(parts.join(repeated, ["anchor", "whole"]).where(later).select("key", "at", "n"))
+    spans = spans.union(join_counted(parts.drop("times"), repeated, ["anchor", "whole"]).where(later).select("key", "at", "n"))
     return spans.groupBy("key").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
 
 
