@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop repeated rows.
@@ -217,20 +219,21 @@ def trend_line(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ranks
 
-def average_ranks(df: DataFrame, col: str, rank_col: str, buckets: int = 64) -> DataFrame:
+def average_ranks(df: DataFrame, col: str, rank_col: str, buckets: int | None = None) -> DataFrame:
     """Ascending rank from 1 with ties sharing the mean of the ranks they span.
 
     Rows collapse to (distinct value, count). Distinct values are cut into
-    range buckets at approximate quantiles; a running count inside each bucket
-    plus the prefix of bucket totals gives each value's rank without funnelling
-    all values through one task. Returns (value, rank) per distinct value.
+    ranges, as many as the session has shuffle partitions (or ``buckets``); a
+    running count inside each range plus the prefix of range totals gives each
+    value's rank without funnelling all values through one task. Returns
+    (value, rank) per distinct value.
     """
     counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c")).filter(
         F.col("_v").isNotNull())
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.agg(F.percentile_approx("_v", probs, 10000).alias("_b"))
-    located = attach_scalars(counts, bounds).withColumn(
-        "_bucket", F.size(F.filter("_b", lambda b: b < F.col("_v")))).drop("_b")
+    ranges = counts.repartitionByRange(*([buckets] if buckets else []), "_v")
+    # Both uses below need the same ranges, so these are written once.
+    checkpoint_root(df.sparkSession)
+    located = ranges.withColumn("_bucket", F.spark_partition_id()).checkpoint()
     totals = located.groupBy("_bucket").agg(F.sum("_c").alias("_bt"))
     offsets = totals.select("_bucket", (F.sum("_bt").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_bt")).alias("_off"))

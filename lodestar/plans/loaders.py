@@ -1,16 +1,22 @@
-"""Loading delivered files: fixed-width batting records and station
-workbooks. Each job takes the folder the files were delivered to."""
+"""Loading delivered files: fixed-width batting records, station workbooks,
+box scores as CSV and clicks as JSON lines. Each job takes the folder the files
+were delivered to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.delimited import read_csv, read_json
 from ..sources.fixed_width import read_fixed_width
 from ..sources.workbooks import read_workbooks
 
 BATTING_SCHEMA = ("player_id string, year_id int, stint int, team_id string, g int, ab int, r int, "
                   "h int, hr int, rbi int, bb int, so int")
+BOX_SCORE_SCHEMA = ("game_id long, season int, week string, day string, home_team string, away_team string, "
+                    "hq1 int, hq2 int, hq3 int, hq4 int, hot int, aq1 int, aq2 int, aq3 int, aq4 int, aot int, "
+                    "h_final int, a_final int, h_total_yds int, a_total_yds int, h_turnovers int, a_turnovers int")
+CLICK_SCHEMA = "click_id long, ad_id long, click_ts timestamp, device string, received_ts timestamp"
 STATION_COLUMNS = ["station_id", "obs_date", "obs_time", "co_gt", "nox_gt", "temp_c", "rel_humidity"]
 
 
@@ -24,3 +30,18 @@ def station_workbooks(spark: SparkSession, path: str) -> DataFrame:
     rows = read_workbooks(spark, path, STATION_COLUMNS)
     return rows.select(F.col("station_id").try_cast("long").alias("station_id"), *STATION_COLUMNS[1:],
                        "file_name", "sheet_name")
+
+
+def box_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Football box scores from CSV files with a header, each game once.
+
+    A malformed line stops the load, so that no score silently turns NULL.
+    """
+    return read_csv(spark, path, schema=BOX_SCORE_SCHEMA, strict=True).dropDuplicates(["game_id"])
+
+
+def click_log(spark: SparkSession, path: str) -> DataFrame:
+    """Ad clicks from JSON lines: re-sent clicks once, device names in lower
+    case, and NULL for an unknown device."""
+    device = F.nullif(F.lower(F.trim("device")), F.lit("unknown"))
+    return read_json(spark, path, schema=CLICK_SCHEMA).dropDuplicates(["click_id"]).withColumn("device", device)

@@ -1,5 +1,8 @@
 """Readers on small files the tests write themselves (invented rows)."""
 
+import pytest
+
+from lodestar.plans.loaders import BOX_SCORE_SCHEMA, box_scores, click_log
 from lodestar.sources import delimited as dl
 from lodestar.sources.fixed_width import read_fixed_width
 
@@ -48,3 +51,24 @@ def test_fixed_width_columns_far_to_the_right(spark):
     from lodestar.sources.fixed_width import infer_spans
     lines = spark.createDataFrame([("ab" + " " * 1500 + "cd  e",), ("a" + " " * 1501 + "c   ef",)], "value string")
     assert infer_spans(lines) == [(1, 1502), (1503, 4), (1507, 2)]
+
+
+def test_malformed_box_scores_stop_the_load(spark, tmp_path):
+    # Invented games; one line of the second file has a word for a score.
+    names = [c.split()[0] for c in BOX_SCORE_SCHEMA.split(", ")]
+    game = lambda i, last: ",".join([str(i), "2031", "1", "Sun", "SEA", "BOS", *["7"] * 15, last])
+    (tmp_path / "good.csv").write_text("\n".join([",".join(names), game(1, "2"), game(1, "2"), game(2, "")]) + "\n")
+    assert sorted((r.game_id, r.a_turnovers) for r in box_scores(spark, str(tmp_path)).collect()) == [(1, 2), (2, None)]
+    (tmp_path / "bad.csv").write_text("\n".join([",".join(names), game(3, "two")]) + "\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|FAILED_READ"):
+        box_scores(spark, str(tmp_path)).collect()
+
+
+def test_click_log_keeps_each_click_once(spark, tmp_path):
+    # Invented clicks.
+    (tmp_path / "clicks.json").write_text(
+        '{"click_id": 1, "ad_id": 5, "click_ts": "2031-06-01 10:00:00.25", "device": "Mobile ", "received_ts": "2031-06-01 10:00:01"}\n' * 2
+        + '{"click_id": 2, "click_ts": "2031-06-01 11:00:00", "device": "unknown", "received_ts": "2031-06-01 11:00:01"}\n')
+    rows = sorted(click_log(spark, str(tmp_path)).collect())
+    assert [(r.click_id, r.ad_id, r.device) for r in rows] == [(1, 5, "mobile"), (2, None, None)]
+    assert rows[0].click_ts.microsecond == 250_000
