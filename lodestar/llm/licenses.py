@@ -1,12 +1,12 @@
 """Find license notices in texts, with DataFrame functions only.
 
 Fixed phrases are counted where their words stand in a row. Beyond them, an
-exact set-similarity join finds every sentence that holds at least a given part
-of a notice's words: words are ordered by how many sentences of the corpus have
-them, rarest first; a sentence can only reach the threshold if it shares one of
-a notice's first few words (prefix filter), has enough words (length filter)
-and has enough of them left from there on (positional filter). What passes is
-compared in full.
+exact set-similarity join finds every run of words, up to twice as long as a
+notice, that holds at least a given part of the notice's words. Runs cross line
+breaks and full stops, since headers are wrapped and hold abbreviations. A
+notice's words are ordered by how often the corpus has them, rarest first; a run
+can only reach the threshold if it has one of the first few (prefix filter), so
+only the surroundings of these are compared in full.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.frames import spare
+from lodestar.llm.frames import spare, staged
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -35,8 +35,9 @@ NOTICES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
 ]
 
+#: Words in a row that are searched at once, so that long texts take no more memory.
+PIECE = 256
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_SENTENCE = r"\n|(?<=[.;!?])\s+"
 
 
 def spaced(text: Column) -> Column:
@@ -62,37 +63,38 @@ def phrase_columns(words: Column) -> dict[str, Column]:
 
 def similar_notices(docs: DataFrame, text_key: str, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
     """For each text (by ``text_key``) with a match: its labels and the greatest
-    part of a notice's words that one of its sentences holds."""
+    part of a notice's words that one run of its words holds."""
     spark = docs.sparkSession
     # Notices are a short list given by the caller.
     sets = spark.createDataFrame(notices, "label string, notice string").select(
-        "label", F.array_distinct(F.split(F.trim(spaced(F.col("notice"))), " ")).alias("words")).collect()
+        "label", F.split(F.trim(spaced(F.col("notice"))), " ").alias("all")).select("label", F.array_distinct("all").alias("words"), (2 * F.size("all")).alias("run")).collect()
     vocabulary = sorted({w for s in sets for w in s["words"]})
-    least = min(math.ceil(threshold * len(s["words"])) for s in sets)
     # A match lacks so few of a notice's words that it has one of these, so texts without any can't match.
-    telling = {w for s in sets for w in sorted(s["words"], key=len)[math.ceil(threshold * len(s["words"])) - 1:]}
-    docs = docs.where(F.lower("text").rlike("|".join(sorted(telling))))
-    sentences = (docs.select(text_key, F.explode(F.split("text", _SENTENCE)).alias("sentence"))
-                 .select(text_key, F.split(F.trim(spaced(F.col("sentence"))), " ").alias("all")))
-
-    def shared(order: list[str]) -> DataFrame:
-        """Each sentence's words that notices have, in ``order``, if enough."""
-        return (sentences.where(F.size("all") >= least)
-                .withColumn("words", F.array_intersect(F.array(*map(F.lit, order)), F.col("all"))).where(F.size("words") >= least))
-
-    seen = {r["word"]: r["n"] for r in shared(vocabulary).select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
-    order = sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
-    rank = {w: i for i, w in enumerate(order)}
+    telling = sorted({w for s in sets for w in sorted(s["words"], key=len)[math.ceil(threshold * len(s["words"])) - 1:]})
+    # Pieces overlap so far that each run lies inside one.
+    overlap = max(s["run"] for s in sets) - 1
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - overlap, F.lit(1)), F.lit(PIECE))
+    pieces = staged(docs.where(F.lower("text").rlike("|".join(telling))).select(text_key, F.split(F.trim(spaced(F.col("text"))), " ").alias("all"))
+                    .select(text_key, F.explode(F.transform(starts, lambda at: F.slice("all", at, PIECE + overlap))).alias("all"))
+                    .where(F.arrays_overlap("all", F.array(*map(F.lit, telling)))), "notices")
+    words = pieces.select(text_key, "all", F.posexplode("all").alias("i", "word"))
+
+    seen = {r["word"]: r["n"] for r in words.where(F.col("word").isin(vocabulary)).groupBy("word").agg(F.count("*").alias("n")).collect()}
     prefixes = []
-    for k, s in enumerate(sets):
-        own = sorted(s["words"], key=rank.get)
+    for s in sets:
+        own = sorted(s["words"], key=lambda w: (seen.get(w, 0), w))
         need = math.ceil(threshold * len(own))
-        prefixes += [(own[i], k, i, s["label"], own, need) for i in range(len(own) - need + 1)]
-    prefix = spark.createDataFrame(prefixes, "word string, notice int, i int, label string, own array<string>, need int")
-    pairs = (shared(order).select(text_key, "words", F.posexplode("words").alias("j", "word")).join(prefix, "word")
-             .where("size(words) >= need and least(size(own) - i, size(words) - j) >= need - least(i, j)")
-             .withColumn("part", F.size(F.array_intersect("own", "words")) / F.size("own")).where(F.col("part") >= threshold))
-    return pairs.groupBy(text_key).agg(F.collect_set("label").alias("similar"), F.max("part").alias("part"))
+        prefixes += [(w, s["label"], own, need, s["run"]) for w in own[:len(own) - need + 1]]
+    # A few words of each notice, hence small enough for every executor.
+    prefix = F.broadcast(spark.createDataFrame(prefixes, "word string, label string, own array<string>, need int, run int"))
+    first = F.greatest(F.col("i") - F.col("run") + 2, F.lit(1))
+    held = lambda part: F.size(F.array_intersect("own", part))
+    runs = F.sequence(F.lit(1), F.greatest(F.size("around") - F.col("run") + 1, F.lit(1)))
+    pairs = (words.join(prefix, "word").select(text_key, "label", "own", "need", "run", F.slice("all", first, F.col("i") + F.col("run") + 1 - first).alias("around"))
+             .where(held(F.col("around")) >= F.col("need"))
+             .withColumn("most", F.array_max(F.transform(runs, lambda at: held(F.slice("around", at, F.col("run"))))))
+             .where("most >= need"))
+    return pairs.groupBy(text_key).agg(F.collect_set("label").alias("similar"), F.max(F.col("most") / F.size("own")).alias("part"))
 
 
 def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.9) -> DataFrame:
@@ -101,7 +103,7 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: f
     Adds n_words, n_base (places of PHRASES), first_word and last_word (the
     least and greatest start, counted in words; NULL without a place),
     base_labels, labels (those of similar notices too; sorted, with commas) and
-    score (the greatest part of a notice found in one sentence, 0 if under
+    score (the greatest part of a notice found in one run of words, 0 if under
     ``threshold``). Existing columns of these names are replaced. NULL texts
     count as empty; repeated rows all get the result of their text.
     """

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,17 +81,28 @@ def test_license_phrases_and_notices(docs):
         assert (r.first_word, r.last_word) == ((at[0][0], at[-1][0]) if at else (None, None))
         assert r.base_labels == ",".join(sorted({x for _, x in at}))
         similar, best = set(), 0.0
-        for sentence in re.split(r"\n|(?<=[.;!?])\s+", (r.text or "").lower()):
-            have = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", sentence))
-            for label, notice in licenses.NOTICES:
-                need = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", notice.lower()))
-                if len(need & have) >= 0.9 * len(need):
-                    similar.add(label)
-                    best = max(best, len(need & have) / len(need))
+        for label, notice in licenses.NOTICES:
+            notice = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", notice.lower())
+            held = max(len(set(notice) & set(words[i:i + 2 * len(notice)])) for i in range(len(words) + 1)) / len(set(notice))
+            if held >= 0.9:
+                similar.add(label)
+                best = max(best, held)
         assert r.labels == ",".join(sorted(similar | {x for _, x in at})) and abs(r.score - best) < 1e-9
     assert licenses.scan(docs.limit(0)).count() == 0
 
 
+def test_every_notice_is_found_in_its_own_text(spark):
+    """On one line, wrapped as headers are, and behind comment signs in the middle of prose."""
+    prose = "some words about nothing much " * 30
+    shapes = [lambda n: n, lambda n: "\n".join(textwrap.wrap(n, 75)), lambda n: "\n".join(textwrap.wrap(n, 20)),
+              lambda n: f"{prose}\n# " + "\n# ".join(textwrap.wrap(n, 40)) + f"\n{prose}"]
+    rows = [(label, shape(notice)) for label, notice in licenses.NOTICES for shape in shapes]
+    # Made up: the words of a notice, but far from each other.
+    rows.append((None, f" {prose}".join("Released under the MIT License".split())))
+    for r in licenses.scan(spark.createDataFrame(rows, "label string, text string")).collect():
+        assert (r.label in r.labels.split(",") and r.score == 1) if r.label else (r.labels, r.score) == ("", 0), r.text
+
+
 def test_quality_measures(docs):
     rows = docs.select("text", quality.measures(F.col("text"), frozenset({"bye"})).alias("m")).collect()
     for text, m in rows:
