@@ -155,9 +155,9 @@ def _summed(copies: DataFrame) -> DataFrame:
     return copies.mapInArrow(add, "weight double, network binary")
 
 
-def fit(coded: DataFrame, part: Column, rounds: int = 3, batch: int = 512) -> Network:
-    """Train on the documents of ``coded`` (one binary column ``ids``) that lie in
-    ``part``, a fixed share, so that more data give more training."""
+def fit(coded: DataFrame, rounds: int = 3, batch: int = 512) -> Network:
+    """Train on all documents of ``coded`` (one binary column ``ids``); a text counts
+    as often as it occurs."""
     network = Network.new()
     for turn in range(rounds):
         start = network.to_bytes()
@@ -175,7 +175,7 @@ def fit(coded: DataFrame, part: Column, rounds: int = 3, batch: int = 512) -> Ne
                 weighted = np.frombuffer(mine.to_bytes(), "f8") * seen
                 yield pa.record_batch([pa.array([float(seen)]), pa.array([weighted.tobytes()], pa.binary())], names=["weight", "network"])
 
-        copies = coded.where(part).select("ids").mapInArrow(trained, "weight double, network binary")
+        copies = coded.select("ids").mapInArrow(trained, "weight double, network binary")
         # First in a number of groups, so that no task adds up the copies of all others.
         groups = max(1, int(coded.sparkSession.sparkContext.defaultParallelism))
         total = _summed(_summed(copies.repartition(groups)).coalesce(1)).first()
@@ -205,19 +205,18 @@ def log_likelihoods(ids: Column, network: Network) -> Column:
     return scored(ids)
 
 
-def score(docs: DataFrame, train_one_in: int = 20, rounds: int = 3) -> DataFrame:
+def score(docs: DataFrame, rounds: int = 3) -> DataFrame:
     """``docs`` without their texts, with n_words, log_likelihood (the sum over all
     words) and mean_log_likelihood (NULL without words).
 
-    One in ``train_one_in`` documents, chosen by a hash of the text, trains the
-    network; word counts and scores cover all. NULL texts count as empty, and
-    repeated rows get equal scores. Columns named like results are replaced.
+    All documents train the network. NULL texts count as empty, and repeated rows
+    get equal scores. Columns named like results are replaced.
     """
     docs = docs.drop("n_words", "log_likelihood", "mean_log_likelihood")
-    ids, pick = spare(docs, "ids"), spare(docs, "pick")
+    ids = spare(docs, "ids")
     known = vocabulary(docs.select("text"))
-    coded = staged(docs.withColumns({ids: tokens(F.col("text"), known), pick: F.pmod(F.xxhash64("text"), F.lit(train_one_in))}).drop("text"), "tokens")
-    network = fit(coded.select(F.col(ids).alias("ids"), F.col(pick).alias("pick")), F.col("pick") == 0, rounds)
+    coded = staged(docs.withColumn(ids, tokens(F.col("text"), known)).drop("text"), "tokens")
+    network = fit(coded.select(F.col(ids).alias("ids")), rounds)
     n = F.octet_length(ids).cast("long")
     return (coded.withColumns({"n_words": n, "log_likelihood": log_likelihoods(F.col(ids), network)})
-            .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))).drop(ids, pick))
+            .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))).drop(ids))

@@ -19,7 +19,7 @@ def test_held_out_words_are_guessed(spark):
     known = p.vocabulary(docs.select("text"))
     assert len(known) == 40
     from pyspark.sql import functions as F
-    network = p.fit(docs.select(p.tokens(F.col("text"), known).alias("ids")), F.lit(True))
+    network = p.fit(docs.select(p.tokens(F.col("text"), known).alias("ids")))
     held_out = [bytes(known[w.encode()] for w in sentence(rng, 50).split()) for _ in range(50)]
     around, targets, _ = p.surroundings(held_out)
     assert (network.log_probabilities(around).argmax(axis=1) == targets).mean() > 0.95
@@ -32,7 +32,7 @@ def test_scores_add_up_and_tell_order_from_disorder(spark):
     rng.shuffle(mixed)
     rows += [(1000, " ".join(mixed), "x"), (1001, None, "x"), (1002, "", None), (0, rows[0][1], "x"), (1003, "w1 " * 300_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
-    got = p.score(docs, train_one_in=2).collect()
+    got = p.score(docs).collect()
     assert len(got) == len(rows)
     by = {r.doc_id: r for r in got}
     assert by[0].mean_log_likelihood > by[1000].mean_log_likelihood + 1 and by[0].ids == "x"
@@ -41,6 +41,12 @@ def test_scores_add_up_and_tell_order_from_disorder(spark):
     assert p.score(docs.limit(0)).count() == 0
 
 
+def test_a_single_text_trains_the_network(spark):
+    """An untrained network gives each of its 256 tokens about the same chance, a logarithm of -5.5."""
+    docs = spark.createDataFrame([(1, sentence(random.Random(6), 20_000))], "doc_id long, text string")
+    assert p.score(docs).first().mean_log_likelihood > -2
+
+
 def test_log_probabilities_sum_to_one():
     network = p.Network.new()
     around, targets, which = p.surroundings([b"", b"\x01", b"\x02\x03\x04"])
