@@ -7,8 +7,9 @@ severity above which documents go is chosen per language on labelled holdouts:
 cutoffs are tried from lenient to strict, and a cutoff counts as certified
 while an exact binomial test shows that fewer than ``max_false_rejects`` of the
 good documents exceed it. Trying them in this fixed order and stopping at the
-first failure needs no correction among cutoffs; the error level is divided by
-the number of languages.
+first failure needs no correction among cutoffs. Languages with too few good
+holdout documents for any cutoff of their own are tested together and share one.
+The error level is divided by the number of tests.
 """
 
 from __future__ import annotations
@@ -40,10 +41,12 @@ CUTOFFS = [round(32 / 1.25**i, 4) for i in range(17)]
 @dataclass(frozen=True)
 class Rules:
     """What ``calibrate`` found: divisors by measure, severity cutoffs by
-    stratum (a stratum without one rejects nothing) and the flagged words."""
+    stratum, the flagged words, and the labelled strata without a cutoff, in
+    which only the fixed limits reject (as they do in strata without labels)."""
     scales: dict[str, float]
     cutoffs: dict[str | None, float]
     flagged: frozenset[str] = field(default_factory=frozenset)
+    unfiltered: frozenset[str | None] = field(default_factory=frozenset)
 
 
 def _repeated(words: list[bytes]) -> int:
@@ -164,6 +167,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, flagged: frozenset[str] =
               max_false_rejects: float = 0.05, level: float = 0.1, max_fit_rows: int = 20_000) -> Rules:
     """Find the rules from ``measured`` (doc_id, the stratum, a struct ``m``).
 
+    A stratum with too few good holdout documents to certify a cutoff shares the
+    one that holds for all such strata taken together.
     Only counts by stratum and cutoff, and ratios of at most ``max_fit_rows``
     fit documents, come to the driver; all holdout rows are counted.
     """
@@ -178,8 +183,14 @@ def calibrate(measured: DataFrame, labels: DataFrame, flagged: frozenset[str] =
     counts: dict[str | None, np.ndarray] = {}
     for r in rows:  # CUTOFFS fall, so a document exceeds all but the first ``passed``
         counts.setdefault(r["k"], np.zeros((2, len(CUTOFFS) + 1), int))[int(r["good"]), r["passed"]] += r["n"]
-    found = {k: certified(c[1].cumsum()[:-1], c[0].cumsum()[:-1], int(c[1].sum()), max_false_rejects, level / len(counts)) for k, c in counts.items()}
-    return Rules(scales, {k: c for k, c in found.items() if c is not None}, flagged)
+    # Too few: even without a false reject the test would fail.
+    thin = [k for k, c in counts.items() if at_most(0, int(c[1].sum()), max_false_rejects) > level / len(counts)]
+    groups = [[k] for k in counts if k not in thin] + ([thin] if thin else [])
+    found: dict[str | None, float | None] = {}
+    for group in groups:
+        c = sum(counts[k] for k in group)
+        found |= dict.fromkeys(group, certified(c[1].cumsum()[:-1], c[0].cumsum()[:-1], int(c[1].sum()), max_false_rejects, level / len(groups)))
+    return Rules(scales, {k: c for k, c in found.items() if c is not None}, flagged, frozenset(k for k, c in found.items() if c is None))
 
 
 def keeps(m: Column, stratum: Column, rules: Rules) -> Column:

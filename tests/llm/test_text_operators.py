@@ -149,6 +149,20 @@ def test_rules_reject_junk_and_keep_good(spark):
     assert none.cutoffs == {} and quality.flagged_words(docs, labels.limit(0)) == frozenset()
 
 
+def test_rare_languages_share_a_cutoff(spark):
+    """Each rare language has about 45 good holdout documents, too few for a test of its own."""
+    langs = ["en"] * 10 + ["de", "fr", None]
+    junk = lambda i: i // len(langs) % 4 == 0
+    rows = [(i, langs[i % len(langs)], (100, 500, 200 * junk(i), 0, 0, 0, 0, 0)) for i in range(80 * len(langs))]
+    measured = spark.createDataFrame(rows, f"doc_id long, lang string, m struct<{quality.MEASURES.replace(' long', ': long')}>")
+    labels = spark.createDataFrame([(i, int(not junk(i)), 0) for i, *_ in rows], "doc_id long, quality int, toxic int")
+    rules = quality.calibrate(measured, labels)
+    assert set(rules.cutoffs) == set(langs) and not rules.unfiltered
+    assert all(r.kept != junk(r.doc_id) for r in measured.select("doc_id", quality.keeps(F.col("m"), F.col("lang"), rules).alias("kept")).collect())
+    alone = quality.calibrate(measured.where("lang in ('en', 'de')"), labels)
+    assert set(alone.cutoffs) == {"en"} and alone.unfiltered == {"de"}
+
+
 def test_shares_stop_at_three_times():
     got = mixing.shares({"a": 100, "b": 1, "c": 100, None: 50})
     assert got["b"] == 3 and abs(sum(got.values()) - 251) < 1e-9
