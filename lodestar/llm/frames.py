@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.session import scratch_path
@@ -45,3 +45,26 @@ def join_counted(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     frequent = F.broadcast(keys.where(often).drop("times"))
     rare = rows.join(frequent.select(*on), on, "left_anti").join(keys.where(~often).drop("times"), on)
     return rows.join(frequent, on).unionByName(rare)
+
+
+def numbered(rows: DataFrame, groups: list[str], order: list[str], place: str = "place", size: str = "group_size") -> DataFrame:
+    """``rows`` with their place in their group, from 0, and the group's size.
+
+    Rows are sorted by ranges, so a large group lies in many tasks: each counts
+    its own rows, and only the counts by task and group are added up. Ties in
+    ``order`` are numbered in any order; NULL comes first.
+    """
+    keys = [*groups, *order]
+    ranged = rows.repartitionByRange(*keys) if keys else rows
+    # The id holds the task's number above 33 bits that count its rows in order.
+    rows = staged(ranged.sortWithinPartitions(*keys).withColumn("at_", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("at_", 33).alias("part_")
+    parts = rows.groupBy(part, *groups).agg(F.min("at_").alias("first_"), F.count("*").alias("n_"))
+    whole = Window.partitionBy(*groups)
+    before = F.sum("n_").over(whole.orderBy("part_").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.select(F.col("part_").alias("in_"), *(F.col(g).alias(f"in_{g}") for g in groups),
+                          (F.coalesce(before, F.lit(0)) - F.col("first_")).alias("shift_"), F.sum("n_").over(whole).alias(size))
+    same = F.shiftright("at_", 33) == F.col("in_")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"in_{g}"))
+    return rows.join(starts, same).withColumn(place, F.col("at_") + F.col("shift_")).drop("at_", "shift_", "in_", *(f"in_{g}" for g in groups))

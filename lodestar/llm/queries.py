@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontaminate, licenses, mixing, pseudo_likelihood, quality, repeats, simhash, token_counts, url_rules
+from lodestar.llm import decontaminate, licenses, merkle, mixing, pseudo_likelihood, quality, repeats, simhash, token_counts, url_rules
 from lodestar.llm.frames import staged
 from lodestar.sources.tables import read_table
 
@@ -73,3 +73,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a network trained on the corpus finds each document's words."""
     return pseudo_likelihood.score(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def manifest_checks(spark: SparkSession, data_dir: str, span: int = merkle.SPAN) -> DataFrame:
+    """Whether each document still fits the manifest's root, where some have
+    another length than recorded (every seventh by a hash of the id)."""
+    docs = read_table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    longer = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaves = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("group"), merkle.digest(docs, columns).alias("digest"),
+                         merkle.digest(docs, columns, {"n_chars": longer}).alias("claimed"))
+    text = lambda c: F.lower(F.hex(c)).alias(c)
+    return merkle.verify(leaves, span).select(
+        F.col("id").alias("doc_id"), text("leaf"), text("subroot"), text("root"), F.sha2("siblings", 256).alias("proof_sha256"),
+        F.lower(F.hex("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
