@@ -131,3 +131,18 @@ def verify(leaves: DataFrame, span: int = SPAN) -> DataFrame:
         return staged(spark.sql(CLIMB, leaves=below(levels[0]), nodes=nodes), "climb")
     finally:
         spark.conf.unset(limit) if before is None else spark.conf.set(limit, before)
+
+
+def check_rows(docs: DataFrame, columns: list[str], now: dict[str, Column], id: str = "doc_id", group: str = "lang", span: int = SPAN) -> DataFrame:
+    """Whether each row still fits the manifest over ``columns``, where ``now`` has
+    the present values of some of them. Digests are lowercase hex text;
+    proof_sha256 is the digest of all siblings up to the root.
+
+    NULLs in any column count as values of their own. See ``verify`` for the rest.
+    """
+    leaves = docs.select(F.col(id).alias("id"), F.col(group).cast("string").alias("group"), digest(docs, columns).alias("digest"),
+                         digest(docs, columns, now).alias("claimed"))
+    text = lambda c: F.lower(F.hex(c)).alias(c)
+    return verify(leaves, span).select(
+        F.col("id").alias(id), text("leaf"), text("subroot"), text("root"), F.sha2("siblings", 256).alias("proof_sha256"),
+        F.lower(F.hex("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))

@@ -6,7 +6,9 @@ from zlib import crc32
 
 import pytest
 
-from lodestar.llm import queries
+from pyspark.sql import functions as F
+
+from lodestar.llm import merkle
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,6 +40,13 @@ def folded(node, siblings):
     return node
 
 
+def check(spark, rows, span=merkle.SPAN):
+    """Some rows have one character more than recorded."""
+    docs = spark.createDataFrame(rows, SCHEMA)
+    more = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, 1).otherwise(0)
+    return merkle.check_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"n_chars": F.col("n_chars") + more}, span=span).collect()
+
+
 def expected(rows):
     by_lang = lambda r: (r[2] is not None, (r[2] or "").encode())
     leaf = lambda r, more=0: row_hash(r[0], r[3], r[2], None if r[4] is None else r[4] + more, r[1])
@@ -54,19 +63,16 @@ def expected(rows):
 
 
 @pytest.mark.parametrize("span", [1, 2, 10])
-def test_every_row_against_the_plain_tree(spark, tmp_path, span):
+def test_every_row_against_the_plain_tree(spark, span):
     """Groups of one, of odd sizes and without a name; NULLs, empty and repeated texts."""
     rows = [(i, f"text {i % 5}", ["en", "de", "en", "", None, "en", "ä"][i % 7], "web" if i % 3 else None, i if i % 4 else None) for i in range(45)]
     rows += [(100, None, "one", "", 3), (101, "", "fr", "x", 0), (None, "no id", "en", "x", 5), (102, "ü\n" * 40_000, "fr", "x", 80_000)]
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    found = queries.manifest_checks(spark, str(tmp_path), span).collect()
+    found = check(spark, rows, span)
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected(rows)))
     assert {r.verified for r in found} == {True, False}
 
 
-def test_one_row_and_none(spark, tmp_path):
+def test_one_row_and_none(spark):
     rows = [(3, "only", "en", "web", 4)]
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/one/documents.parquet")
-    assert [tuple(r) for r in queries.manifest_checks(spark, f"{tmp_path}/one").collect()] == expected(rows)
-    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/none/documents.parquet")
-    assert queries.manifest_checks(spark, f"{tmp_path}/none").count() == 0
+    assert list(map(tuple, check(spark, rows))) == expected(rows)
+    assert check(spark, []) == []
