@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontaminate, licenses, mixing, pseudo_likelihood, quality, repeats, simhash, token_counts, url_rules
+from lodestar.llm import decontaminate, licenses, mixing, neighbours, pseudo_likelihood, quality, repeats, simhash, token_counts, url_rules
 from lodestar.llm.frames import staged
 from lodestar.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a network trained on the corpus finds each document's words."""
     return pseudo_likelihood.score(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str, one_in: int = 50) -> DataFrame:
+    """The five closest embeddings to every ``one_in``-th one."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % one_in == 0)
