@@ -33,7 +33,7 @@ AROUND = 3 * DEGREE
 BLOCK = 4_000
 #: Nodes in a group that random directions cut out.
 LEAF = 256
-PROPOSALS = "node long, near array<long>, score array<float>"
+PROPOSALS = "node long, near long, score float"
 
 
 def packed(vector: Column) -> Column:
@@ -53,12 +53,6 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(rows), "f2").reshape(len(rows), -1).astype("f4")
 
 
-def _lists(values: np.ndarray, owners: np.ndarray) -> pa.ListArray:
-    """One list for each run of equal ``owners``."""
-    starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])) if len(owners) else np.empty(0, int)
-    return pa.ListArray.from_arrays(pa.array([*starts, len(owners)], pa.int32()), pa.array(values))
-
-
 def _best(nodes: np.ndarray, near: np.ndarray, score: np.ndarray, most: int) -> pa.Table:
     """The ``most`` closest different partners of each node."""
     order = np.lexsort((near, -score, nodes))
@@ -68,10 +62,7 @@ def _best(nodes: np.ndarray, near: np.ndarray, score: np.ndarray, most: int) ->
     nodes, near, score = nodes[fresh], near[fresh], score[fresh]
     rank = np.arange(len(nodes)) - np.searchsorted(nodes, nodes)
     kept = rank < most
-    nodes = nodes[kept]
-    return pa.table({"node": pa.array(nodes[np.concatenate([[True], nodes[1:] != nodes[:-1]])] if len(nodes) else nodes, pa.int64()),
-                     "near": _lists(near[kept], nodes), "score": _lists(score[kept].astype("f4"), nodes)}).cast(
-                         pa.schema([("node", pa.int64()), ("near", pa.list_(pa.int64())), ("score", pa.list_(pa.float32()))]))
+    return pa.table({"node": pa.array(nodes[kept], pa.int64()), "near": pa.array(near[kept], pa.int64()), "score": pa.array(score[kept], pa.float32())})
 
 
 def _compared(groups: Iterator[np.ndarray], unit: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
@@ -89,11 +80,15 @@ def _compared(groups: Iterator[np.ndarray], unit: np.ndarray, most: int) -> tupl
 
 def _merged(proposals: DataFrame, degree: int) -> DataFrame:
     """The closest ``degree`` of all partners that a node was told of."""
-    pairs = proposals.select("node", F.explode(F.arrays_zip("near", "score")).alias("p")).groupBy("node", "p.near").agg(F.max("p.score").alias("score"))
+    pairs = proposals.groupBy("node", "near").agg(F.max("score").alias("score"))
     best = F.slice(F.sort_array(F.collect_list(F.struct("score", "near")), asc=False), 1, degree)
     return pairs.groupBy("node").agg(best.alias("b")).select("node", F.col("b.near").alias("near"), F.col("b.score").alias("score"))
 
 
+def _pairs(graph: DataFrame) -> DataFrame:
+    return graph.select("node", F.inline(F.arrays_zip("near", "score")))
+
+
 def _first_graph(nodes: DataFrame, count: int, degree: int, trees: int, seed: int) -> DataFrame:
     """Neighbours within groups of about LEAF nodes on the same sides of random planes."""
     bits = max(0, int(np.ceil(np.log2(max(1, count) / LEAF))))
@@ -146,7 +141,7 @@ def _descended(graph: DataFrame, nodes: DataFrame, count: int, degree: int, turn
     needed = (pairs.select(F.col("block").alias("of"), F.explode(F.array("node", "other")).alias("node")).distinct()
               .join(nodes, "node").join(worst, "node").select("of", "node", "unit", "worst"))
     new = pairs.groupBy("block").cogroup(needed.groupBy("of")).applyInArrow(told, PROPOSALS)
-    return staged(_merged(graph.union(new), degree), "graph")
+    return staged(_merged(_pairs(graph).union(new), degree), "graph")
 
 
 def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = 6, trees: int = 3, seed: int = 1) -> DataFrame:
@@ -171,8 +166,7 @@ def _walked(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int) ->
     count = starts.count()
     ahead = graph.select("node", F.explode("near").alias("other"))
     # Links are followed both ways, but at most as many backwards as forwards.
-    back = _merged(graph.select(F.explode(F.arrays_zip("near", "score")).alias("p"), "node")
-                   .select("p.near", F.array("node").alias("n"), F.array("p.score").alias("s")).toDF("node", "near", "score"), DEGREE)
+    back = _merged(_pairs(graph).select("near", "node", "score").toDF("node", "near", "score"), DEGREE)
     links = staged(ahead.union(back.select("node", F.explode("near"))).distinct().groupBy("node").agg(F.collect_list("other").alias("links")), "links")
     schema = "node long, near array<long>, score array<float>, next array<long>, block long"
     block = F.pmod(F.xxhash64("node"), F.lit(-(-max(1, count) // 500)))
@@ -195,7 +189,7 @@ def _walked(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int) ->
                 near, all_scores = np.append(np.array(row["near"], np.int64), ids[mine]), np.append(np.array(row["score"], "f4"), scores)
                 looked = set(row["near"])
                 best = _best(np.zeros(len(near), np.int64), near, all_scores, beam)
-                row["near"], row["score"] = best["near"][0].as_py(), best["score"][0].as_py()
+                row["near"], row["score"] = best["near"].to_pylist(), best["score"].to_pylist()
                 row["next"] = [n for n in row["near"] if n not in looked]
             rows.append(row)
         return pa.Table.from_pylist(rows, states.schema)
