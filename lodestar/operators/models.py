@@ -14,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ class FeaturePreparation(Estimator):
     of ``categories``, as the vector ``features``.
 
     Levels are learned from the fitted rows and the first of each category is
-    dropped; a level unseen there sets no indicator. ``logged`` is a parameter,
+    dropped; a level unseen there sets no indicator. A missing number becomes the
+    mean of the fitted rows. ``logged`` is a parameter,
     so it can be tuned together with the model that follows in a pipeline.
     """
 
@@ -45,24 +47,44 @@ class FeaturePreparation(Estimator):
         self._set(logged=list(logged))
 
     def _fit(self, df: DataFrame) -> PreparedFeatures:
-        levels = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in self.categories]).first()
+        seen = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in self.categories],
+                      *[F.avg(c).alias(f"mean of {c}") for c in self.numeric]).first()
         return PreparedFeatures(self.numeric, self.getOrDefault(self.logged),
-                                [(c, level) for c in self.categories for level in levels[c][1:]])
+                                [(c, level) for c in self.categories for level in seen[c][1:]],
+                                [float(seen[f"mean of {c}"] or 0) for c in self.numeric])
 
 
-class PreparedFeatures(Model):
-    """A fitted :class:`FeaturePreparation`; ``names`` follow the vector."""
+class PreparedFeatures(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted :class:`FeaturePreparation`; ``names`` follow the vector.
 
-    def __init__(self, numeric: Sequence[str], logged: Sequence[str], indicators: Sequence[tuple[str, str]]):
+    All it has learned is kept in parameters, so it is saved and loaded with the
+    pipeline that holds it.
+    """
+
+    numeric = Param(Params._dummy(), "numeric", "numeric columns", TypeConverters.toListString)
+    means = Param(Params._dummy(), "means", "what stands for a missing number", TypeConverters.toListFloat)
+    logged = Param(Params._dummy(), "logged", "numeric columns taken as natural logarithms", TypeConverters.toListString)
+    categories = Param(Params._dummy(), "categories", "column of each indicator", TypeConverters.toListString)
+    levels = Param(Params._dummy(), "levels", "level of each indicator", TypeConverters.toListString)
+
+    def __init__(self, numeric: Sequence[str] = (), logged: Sequence[str] = (), indicators: Sequence[tuple[str, str]] = (),
+                 means: Sequence[float] = ()):
         super().__init__()
-        self.numeric, self.logged, self.indicators = numeric, logged, indicators
+        self._set(numeric=list(numeric), logged=list(logged), means=list(means),
+                  categories=[c for c, _ in indicators], levels=[level for _, level in indicators])
+
+    @property
+    def indicators(self) -> list[tuple[str, str]]:
+        return list(zip(self.getOrDefault(self.categories), self.getOrDefault(self.levels)))
 
     @property
     def names(self) -> list[str]:
-        return [*self.numeric, *[f"{c}={level}" for c, level in self.indicators]]
+        return [*self.getOrDefault(self.numeric), *[f"{c}={level}" for c, level in self.indicators]]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        numbers = [F.ln(c) if c in self.logged else F.col(c).cast("double") for c in self.numeric]
+        logged = self.getOrDefault(self.logged)
+        filled = [(c, F.coalesce(F.col(c).cast("double"), F.lit(m))) for c, m in zip(self.getOrDefault(self.numeric), self.getOrDefault(self.means))]
+        numbers = [F.ln(value) if c in logged else value for c, value in filled]
         flags = [F.when(F.col(c) == level, 1.0).otherwise(0.0) for c, level in self.indicators]
         return df.withColumn("features", array_to_vector(F.array(*numbers, *flags)))
 

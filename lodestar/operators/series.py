@@ -27,7 +27,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
 
     ``sums``: name -> expression, running inclusive sum (NULL counts as 0).
     ``maxes``: name -> expression, running inclusive maximum (NULL skipped).
-    ``firsts``: name -> expression, its value at the key's first row, on every row.
+    ``firsts``: name -> expression, its first value that isn't NULL; rows before it may have it too.
     ``history``: (column, k) adds ``<column>_recent``, the array of the last
     ``k + 1`` values up to and including this row, oldest first.
     ``bucket`` must not decrease along ``order`` within a key.
@@ -48,7 +48,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
         cols.append(F.max(expr).over(upto).alias(local[name]))
     for name, expr in firsts.items():
         local[name] = f"_lf_{name}"
-        cols.append(F.first(expr).over(upto).alias(local[name]))
+        cols.append(F.first(expr, ignorenulls=True).over(upto).alias(local[name]))
     if history is not None:
         col, k = history
         cols.append(F.count(F.lit(1)).over(w.rowsBetween(UNB, Window.unboundedFollowing)).alias("_bn"))
@@ -72,7 +72,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Co
     prefix_cols = [F.sum(f"_bt_{n}").over(before).alias(f"_pt_{n}") for n in sums]
     prefix_cols += [F.max(f"_bm_{n}").over(before).alias(f"_pm_{n}") for n in maxes]
     through = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(UNB, 0)
-    prefix_cols += [F.first(f"_bf_{n}").over(through).alias(n) for n in firsts]
+    prefix_cols += [F.first(f"_bf_{n}", ignorenulls=True).over(through).alias(n) for n in firsts]
     if history is not None:
         col, k = history
         recent = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(-k, -1)
@@ -133,18 +133,19 @@ def rolling_mean_std(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 def running_moments(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
                     value: str) -> DataFrame:
-    """Count, mean, sample variance and std of all rows so far per key.
+    """Count, mean, sample variance and std of all values so far per key; NULLs
+    don't count, and before the first value there is no mean.
 
     Sums run over differences from the key's first value, so a large common
     offset costs no digits and equal values have a variance of exactly 0.
     """
     df = scan(df, keys, order, bucket, firsts={"_x0": F.col(value).cast("double")})
     d = F.col(value).cast("double") - F.col("_x0")
-    out = scan(df, keys, order, bucket, sums={"n": F.lit(1).cast("long"), "_sd": d, "_sdd": d * d})
+    out = scan(df, keys, order, bucket, sums={"n": d.isNotNull().cast("long"), "_sd": d, "_sdd": d * d})
     n = F.col("n")
-    spread = F.greatest(F.col("_sdd") - F.col("_sd") * F.col("_sd") / n, F.lit(0.0))
-    return (out.withColumn("running_mean", F.col("_x0") + F.col("_sd") / n)
-            .withColumn("running_var", F.when(n >= 2, spread / (n - 1)))
+    spread = F.greatest(F.col("_sdd") - F.try_divide(F.col("_sd") * F.col("_sd"), n), F.lit(0.0))
+    return (out.withColumn("running_mean", F.when(n > 0, F.col("_x0") + F.try_divide("_sd", "n")))
+            .withColumn("running_var", F.when(n >= 2, F.try_divide(spread, n - 1)))
             .withColumn("running_std", F.sqrt(F.col("running_var")))
             .drop("_x0", "_sd", "_sdd"))
 

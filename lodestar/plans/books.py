@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import normalize, space_tokens
 from ..operators import relational as rel
 from ..operators import text as tx
+from ..operators.summaries import attach_scalars
 from ..session import scratch_path
 from ..sources.tables import read_table
 
@@ -181,3 +182,29 @@ WITH t AS (SELECT book_id, chapter_no, unnest(string_split({NORMALIZED_SQL.repla
 c AS (SELECT book_id, chapter_no, word, COUNT(*) AS count FROM t WHERE word <> '' GROUP BY 1, 2, 3)
 SELECT *, CAST(SUM(count) OVER (PARTITION BY book_id, word) AS BIGINT) AS book_count FROM c
 """
+
+
+def chapter_distinctive_words(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` words that set each chapter apart: frequent in it, and found in
+    few chapters of all books."""
+    words = F.explode(space_tokens(normalize(F.col("text"))))
+    counts = (book_chapters(spark, root).select("book_id", "chapter_no", words.alias("word"))
+              .groupBy("book_id", "chapter_no", "word").agg(F.count(F.lit(1)).alias("count")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_in"))
+    chapters = counts.agg(F.count_distinct("book_id", "chapter_no").alias("_all"))
+    score = F.round(F.col("count") * F.ln(F.col("_all") / F.col("_in")), 6)
+    scored = attach_scalars(counts.join(spread, "word"), chapters).withColumn("score", score).where("score > 0")
+    # A window holds the different words of one chapter.
+    order = F.row_number().over(Window.partitionBy("book_id", "chapter_no").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", order).where(F.col("rank") <= n).select("book_id", "chapter_no", "rank", "word", "count", "score")
+
+
+CHAPTER_DISTINCTIVE_WORDS_SQL = f"""
+WITH c AS ({BOOK_CHAPTERS_SQL}),
+w AS (SELECT book_id, chapter_no, unnest(string_split({NORMALIZED_SQL.replace("body", "text")}, ' ')) AS word FROM c),
+k AS (SELECT book_id, chapter_no, word, COUNT(*) AS count FROM w WHERE word <> '' GROUP BY ALL),
+s AS (SELECT k.*, round(count * ln((SELECT COUNT(DISTINCT (book_id, chapter_no)) FROM k) / n), 6) AS score
+      FROM k JOIN (SELECT word, COUNT(*) AS n FROM k GROUP BY word) USING (word))
+SELECT book_id, chapter_no, CAST(ROW_NUMBER() OVER (PARTITION BY book_id, chapter_no ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, count, score FROM s WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import models as md
 from ..operators import resample as rs
+from ..session import scratch_path
 from .gems import (CLARITY_LEVELS, COLOR_LEVELS, CUT_LEVELS, NUMERIC, indicator_columns, listings,
                    with_expensive)
 
@@ -301,3 +303,22 @@ def gem_price_model_ranking(spark: SparkSession, root: str, trees: int = 20, dep
     rows.sort(key=lambda row: row[2])
     return spark.createDataFrame([(*row, i + 1) for i, row in enumerate(rows)],
                                  "family string, cv_rmse double, test_rmse double, rank int")
+
+
+def gem_expensive_scoring(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Class and probability of every listing from a saved classifier.
+
+    Preparation and model are learned from four fifths of the listings, saved
+    together at ``path`` and loaded again, as a scoring job on another day would.
+    """
+    out = path or scratch_path(spark, "expensive-gems")
+    rows = rs.hash_split(with_expensive(listings(spark, root)), "listing_id", 0.2, SEED)
+    steps = [md.FeaturePreparation(NUMERIC, ["cut", "color", "clarity"]), LogisticRegression(labelCol="expensive")]
+    Pipeline(stages=steps).fit(rows.filter(F.col("split") == "train")).save(out)
+    return score_listings(rows, out).select("listing_id", (F.col("split") == "test").alias("held_out"), "expensive", "predicted", "probability")
+
+
+def score_listings(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` with the probability that each is expensive, and the class it makes likelier."""
+    p = vector_to_array("probability")[1]
+    return PipelineModel.load(path).transform(rows).withColumn("probability", p).withColumn("predicted", (F.col("probability") > 0.5).cast("int"))

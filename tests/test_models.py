@@ -131,3 +131,25 @@ def test_pain_odds_solve_the_likelihood_equations(spark, sf001):
         beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x, x.T @ (y - p))
     for name, b in zip(columns, beta[1:]):
         assert odds[name] == pytest.approx(np.exp(b), rel=1e-5)
+
+
+def test_scores_of_a_saved_classifier(spark, sf001):
+    rows = gm.gem_expensive_scoring(spark, sf001).collect()
+    held = [r for r in rows if r.held_out]
+    assert len(rows) == len({r.listing_id for r in rows}) and 0.15 < len(held) / len(rows) < 0.25
+    assert all(r.predicted == (r.probability > 0.5) for r in rows)
+    assert sum(r.predicted == r.expensive for r in held) >= 0.9 * len(held)
+    assert abs(sum(r.probability - r.expensive for r in held)) <= 0.05 * len(held)
+
+
+def test_a_loaded_pipeline_scores_alike(spark, tmp_path):
+    """With a missing number, a missing level and one that training never saw."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.classification import LogisticRegression
+    from lodestar.operators.models import FeaturePreparation
+    rows = [(float(i % 7), "ab"[i % 2], i % 2) for i in range(40)]
+    fitted = Pipeline(stages=[FeaturePreparation(["n"], ["k"]), LogisticRegression(regParam=0.1)]).fit(spark.createDataFrame(rows, "n double, k string, label int"))
+    fitted.save(str(tmp_path / "model"))
+    new = spark.createDataFrame([(None, "a"), (3.0, "b"), (3.0, None), (3.0, "new")], "n double, k string")
+    score = lambda model: [r.probability for r in model.transform(new).collect()]
+    assert score(PipelineModel.load(str(tmp_path / "model"))) == score(fitted)

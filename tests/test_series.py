@@ -96,3 +96,18 @@ def test_running_variance_keeps_its_digits(spark, width):
                                               F.floor(F.col("t") / width), "v").collect()}
     for i in range(1, len(values)):
         assert got[i].running_var == pytest.approx(statistics.variance(values[:i + 1]), rel=1e-9)
+
+
+def test_running_moments_skip_missing_values(spark):
+    """Also a leading one, and one at the start of a later bucket."""
+    import statistics
+    values = [None, 5.0, None, 7.0, None, None, 12.0, 4.0, None]
+    df = spark.createDataFrame([("a", t, v) for t, v in enumerate(values)] + [("b", 0, None)], "k string, t int, v double")
+    got = {(r.k, r.t): r for r in sr.running_moments(df, ["k"], [F.col("t")], F.floor(F.col("t") / 4), "v").collect()}
+    for t in range(len(values)):
+        seen = [v for v in values[:t + 1] if v is not None]
+        r = got["a", t]
+        assert r.n == len(seen)
+        assert r.running_mean == (pytest.approx(statistics.mean(seen)) if seen else None)
+        assert r.running_var == (pytest.approx(statistics.variance(seen)) if len(seen) > 1 else None)
+    assert (got["b", 0].n, got["b", 0].running_mean, got["b", 0].running_var) == (0, None, None)

@@ -25,6 +25,7 @@ CASES = [
     (books.book_chapters, books.BOOK_CHAPTERS_SQL, False),
     (books.chapter_word_totals, books.CHAPTER_WORD_TOTALS_SQL, False),
     (books.chapter_text_export, books.CHAPTER_TEXT_EXPORT_SQL, False),
+    (books.chapter_distinctive_words, books.CHAPTER_DISTINCTIVE_WORDS_SQL, False),
 ]
 
 
