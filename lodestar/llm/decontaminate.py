@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.frames import spare
+from lodestar.llm.frames import give_back, spare
 
 Q = 12
 #: Shared q-grams to ask for beyond those that edits may destroy, if an item has so many.
@@ -144,7 +144,7 @@ def item_blocks(benchmark: DataFrame, edit_rate: float, min_chars: int) -> Itera
         yield Items(ids, texts, edit_rate)
 
 
-def _found_in(text: Column, items: Items, kind: str, chars: int = 2_000_000) -> Column:
+def _found_in(text: Column, items: Items, kind: str, chars: int = 250_000) -> Column:
     """An array of (item_id, edits) for each text."""
     @F.pandas_udf(f"array<struct<item_id:{kind},edits:int>>")
     def found(all_texts: pd.Series) -> pd.Series:
@@ -163,6 +163,7 @@ def _found_in(text: Column, items: Items, kind: str, chars: int = 2_000_000) ->
                 rows, size, start = [], 0, i + 1
         if rows:
             search()
+        give_back()
         return pd.Series(out)
 
     return found(text)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,3 +71,15 @@ def numbered(rows: DataFrame, groups: list[str], order: list[str], place: str =
     for g in groups:
         same &= F.col(g).eqNullSafe(F.col(f"in_{g}"))
     return rows.join(starts, same).withColumn(place, F.col("at_") + F.col("shift_")).drop("at_", "shift_", "in_", *(f"in_{g}" for g in groups))
+
+
+def give_back() -> None:
+    """Hand memory that large arrays have left free back to the system.
+
+    Python workers serve one task after another. Without this each keeps the most
+    that any of its tasks needed, and an executor runs out of memory in the end.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)

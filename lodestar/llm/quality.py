@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.frames import spare
+from lodestar.llm.frames import give_back, spare
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_capitals long, n_marks long, n_flagged long")
@@ -84,11 +84,19 @@ def measures(text: Column, flagged: frozenset[str] = frozenset()) -> Column:
 
     @F.pandas_udf(MEASURES)
     def measured(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_measure(t, known) for t in texts], columns=[x.split()[0] for x in MEASURES.split(", ")])
+        found = pd.DataFrame([_measure(t, known) for t in texts], columns=[x.split()[0] for x in MEASURES.split(", ")])
+        give_back()
+        return found
 
     return measured(text)
 
 
+def measured_texts(docs: DataFrame, flagged: frozenset[str] = frozenset(), stratum: str = "lang") -> DataFrame:
+    """What ``calibrate`` needs of ``docs``: doc_id, the stratum, the measures ``m``
+    and ``same``, which equal texts have in common."""
+    return docs.select("doc_id", stratum, measures(F.col("text"), flagged).alias("m"), F.md5(F.coalesce("text", F.lit(""))).alias("same"))
+
+
 def base_failed(m: Column) -> Column:
     """Under 50 words, or over half of them in repeated 3-word windows."""
     return (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
@@ -165,8 +173,9 @@ def certified(good: np.ndarray, bad: np.ndarray, n_good: int, limit: float, leve
 
 def calibrate(measured: DataFrame, labels: DataFrame, flagged: frozenset[str] = frozenset(), stratum: str = "lang",
               max_false_rejects: float = 0.05, level: float = 0.1, max_fit_rows: int = 20_000) -> Rules:
-    """Find the rules from ``measured`` (doc_id, the stratum, a struct ``m``).
+    """Find the rules from ``measured``, as ``measured_texts`` gives it.
 
+    Copies are no new evidence, so a text counts once as good and once as bad.
     A stratum with too few good holdout documents to certify a cutoff shares the
     one that holds for all such strata taken together.
     Only counts by stratum and cutoff, and ratios of at most ``max_fit_rows``
@@ -178,8 +187,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, flagged: frozenset[str] =
     shown = fit.toPandas()
     scales = {k: max(low, float(shown[k].quantile(0.995)) if len(shown) else 0.0) for k, low in FLOORS.items()}
     passed = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: F.col("s") <= c))
-    rows = (known.where(~in_fit_part(F.col("doc_id"))).select(F.col(stratum).alias("k"), "good", severity(F.col("m"), scales).alias("s"))
-            .groupBy("k", "good", passed.alias("passed")).agg(F.count("*").alias("n")).collect())
+    rows = (known.where(~in_fit_part(F.col("doc_id"))).select(F.col(stratum).alias("k"), "good", "same", severity(F.col("m"), scales).alias("s"))
+            .groupBy("k", "good", passed.alias("passed")).agg(F.count_distinct("same").alias("n")).collect())
     counts: dict[str | None, np.ndarray] = {}
     for r in rows:  # CUTOFFS fall, so a document exceeds all but the first ``passed``
         counts.setdefault(r["k"], np.zeros((2, len(CUTOFFS) + 1), int))[int(r["good"]), r["passed"]] += r["n"]

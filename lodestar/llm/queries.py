@@ -45,7 +45,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, data_dir, "labels")
     flagged = quality.flagged_words(docs, labels)
-    measured = staged(docs.select("doc_id", "lang", quality.measures(F.col("text"), flagged).alias("m")), "measures")
+    measured = staged(quality.measured_texts(docs, flagged), "measures")
     rules = quality.calibrate(measured, labels, flagged)
     m = F.col("m")
     return measured.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",

@@ -25,12 +25,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.frames import join_counted, spare, staged
+from lodestar.llm.frames import give_back, join_counted, spare, staged
 
 #: Windows around one anchor that a task puts in suffix order at once.
 MOST_WINDOWS = 200_000
 #: Texts are read in parts of so many bytes, which overlap by a window.
-PART = 2**20
+PART = 2**18
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -39,7 +39,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random odd number for each byte; powers of ODD and of its inverse."""
     def powers(base: int) -> np.ndarray:
         out = np.ones(PART, np.uint64)
-        for k in (2**i for i in range(20)):
+        for k in (2**i for i in range(PART.bit_length() - 1)):
             out[k:2 * k] = out[:k] * np.uint64(pow(base, k, 2**64))
         return out
 
@@ -149,6 +149,7 @@ def _matched(kinds: DataFrame, length: int, keep_first: bool) -> DataFrame:
                     yield from compared(group)
                     now, group = anchor, []
                 group.append((key, at, raw))
+            give_back()
         yield from compared(group)
 
     order = ["anchor", "place", "key", "at"]
@@ -180,6 +181,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
                     anchor, whole, at, n = (pa.array(x, pa.int64()) for x in zip(*found))
                     yield pa.record_batch([pa.array([place] * len(at), pa.int64()), pa.array([key] * len(at), pa.binary()), anchor, whole, at, n],
                                           names=["place", "key", "anchor", "whole", "at", "n"])
+            give_back()
 
     texts = docs.where(F.octet_length("text") >= length).select(_place().alias("place"), _key().alias("key"), F.col("text").cast("binary").alias("raw"))
     parts = staged(texts.mapInArrow(cut, "place long, key binary, anchor long, whole long, at long, n long")
@@ -202,8 +204,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     return spans.groupBy("key").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
 
 
-def _kept(raw: bytes | None, spans, length: int) -> tuple[bytes, int, int]:
-    """What stays of ``raw``, and the bytes and runs removed."""
+def _kept(raw: bytes | None, spans, length: int, characters: bool = False) -> tuple[bytes, int, int]:
+    """What stays of ``raw``, and the bytes and runs removed; with ``characters`` a cut takes whole characters."""
     raw = raw or b""
     if spans is None or not len(spans):
         return raw, 0, 0
@@ -212,15 +214,21 @@ def _kept(raw: bytes | None, spans, length: int) -> tuple[bytes, int, int]:
     np.add.at(edges, at, 1)
     np.add.at(edges, np.minimum(at + n + length - 1, len(raw)), -1)
     gone = np.cumsum(edges[:-1]) > 0
+    if characters:
+        which = np.cumsum(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)
+        touched = np.zeros(len(raw) + 1, bool)
+        touched[which[gone]] = True
+        gone = touched[which]
     return np.frombuffer(raw, np.uint8)[~gone].tobytes(), int(gone.sum()), len(_runs(gone)[0])
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, characters: bool = False) -> DataFrame:
     """``docs`` with ``cut``: the text (kept, also as kept_sha256 of its bytes)
     without bytes that repeated strings of ``length`` bytes cover, n_removed and
     n_spans (runs removed).
 
-    With ``keep_first`` the copy in the least doc_id stays, else none does.
+    With ``keep_first`` the copy in the least doc_id stays, else none does. With
+    ``characters`` one that a repeated string covers in part goes as a whole.
     Strings are judged on the texts as given; they never cross documents. NULL
     texts count as empty. Rows with equal id and text are one document to
     ``keep_first`` and copies of each other otherwise.
@@ -236,7 +244,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True)
 
     @F.pandas_udf("kept binary, kept_sha256 string, n_removed long, n_spans long")
     def cut(raws: pd.Series, all_spans: pd.Series) -> pd.DataFrame:
-        out = [_kept(raw, spans, length) for raw, spans in zip(raws, all_spans)]
+        out = [_kept(raw, spans, length, characters) for raw, spans in zip(raws, all_spans)]
+        give_back()
         return pd.DataFrame([(kept, hashlib.sha256(kept).hexdigest(), n, runs) for kept, n, runs in out],
                             columns=["kept", "kept_sha256", "n_removed", "n_spans"])
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
-from lodestar.llm.frames import spare, staged
+from lodestar.llm.frames import give_back, spare, staged
 
 SEED = 42
 #: Cells with more fingerprints than this are divided by finer cells.
@@ -52,7 +52,9 @@ def fingerprints(text: Column, words: int = 3) -> Column:
     """The 64 bits as a signed long."""
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint_of(t, words) for t in texts], dtype="int64")
+        found = pd.Series([fingerprint_of(t, words) for t in texts], dtype="int64")
+        give_back()
+        return found
 
     return hashed(text)
 

@@ -139,7 +139,7 @@ def test_rules_reject_junk_and_keep_good(spark):
                                    "doc_id long, quality int, toxic int")
     flagged = quality.flagged_words(docs, labels)
     assert flagged == {"scoundrel"}
-    measured = docs.select("doc_id", "lang", quality.measures(F.col("text"), flagged).alias("m"))
+    measured = quality.measured_texts(docs, flagged)
     rules = quality.calibrate(measured, labels, flagged)
     kept = {r.doc_id for r in quality.filter_documents(docs, rules).select("doc_id").collect()}
     good = {i for i in range(1800) if kinds(i) == "good"}
@@ -149,12 +149,21 @@ def test_rules_reject_junk_and_keep_good(spark):
     assert none.cutoffs == {} and quality.flagged_words(docs, labels.limit(0)) == frozenset()
 
 
+def test_copies_are_no_evidence(spark):
+    """A dozen good texts certify nothing, nor do many copies of them."""
+    rows = [(i, "en", (100, 500, 0 if i % 2 else 200, 0, 0, 0, 0, 0), str(i % 24)) for i in range(480)]
+    measured = spark.createDataFrame(rows, f"doc_id long, lang string, m struct<{quality.MEASURES.replace(' long', ': long')}>, same string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(480)], "doc_id long, quality int, toxic int")
+    assert quality.calibrate(measured, labels).cutoffs == {}
+    assert quality.calibrate(measured.withColumn("same", F.col("doc_id").cast("string")), labels).cutoffs.keys() == {"en"}
+
+
 def test_rare_languages_share_a_cutoff(spark):
     """Each rare language has about 45 good holdout documents, too few for a test of its own."""
     langs = ["en"] * 10 + ["de", "fr", None]
     junk = lambda i: i // len(langs) % 4 == 0
     rows = [(i, langs[i % len(langs)], (100, 500, 200 * junk(i), 0, 0, 0, 0, 0)) for i in range(80 * len(langs))]
-    measured = spark.createDataFrame(rows, f"doc_id long, lang string, m struct<{quality.MEASURES.replace(' long', ': long')}>")
+    measured = spark.createDataFrame(rows, f"doc_id long, lang string, m struct<{quality.MEASURES.replace(' long', ': long')}>").withColumn("same", F.col("doc_id").cast("string"))
     labels = spark.createDataFrame([(i, int(not junk(i)), 0) for i, *_ in rows], "doc_id long, quality int, toxic int")
     rules = quality.calibrate(measured, labels)
     assert set(rules.cutoffs) == set(langs) and not rules.unfiltered
