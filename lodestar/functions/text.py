@@ -22,3 +22,14 @@ def space_tokens(c: Column) -> Column:
 def count_matches(c: Column, char_class: str) -> Column:
     """Characters (code points) of ``c`` in a regex character class."""
     return (F.length(c) - F.length(F.regexp_replace(c, char_class, ""))).cast("long")
+
+
+def natural_key(text: Column, digits: int = 20) -> Column:
+    """A text that sorts ``text`` the way people count: ``id2`` before ``id10``.
+
+    Every run of digits is padded with zeros to ``digits`` places; longer runs
+    stay as they are.
+    """
+    parts = F.regexp_extract_all(text, F.lit(r"([0-9]+|[^0-9]+)"), F.lit(1))
+    padded = F.transform(parts, lambda p: F.when(p.rlike("^[0-9]") & (F.length(p) < digits), F.lpad(p, digits, "0")).otherwise(p))
+    return F.array_join(padded, "")

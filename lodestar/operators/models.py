@@ -132,3 +132,25 @@ def confusion_matrix(pred: DataFrame, classes: Sequence[int] = (0, 1), label: st
     pairs = spark.createDataFrame([(a, p) for a in classes for p in classes], "actual int, predicted int")
     return pairs.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("count", F.lit(0).cast("long")).alias("count"))
+
+
+def fold_scores(estimator: Estimator, grid: list, evaluator: Evaluator, data: DataFrame,
+                fold_col: str = "fold", folds: int = 5, parallelism: int = 8) -> DataFrame:
+    """setting (its place in ``grid``), fold, train_score and test_score: how each
+    setting does on the rows it learned from and on those of the fold left out.
+
+    A large gap between the two shows a model that learns its rows by heart.
+    """
+    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol=fold_col,
+                        numFolds=folds, parallelism=parallelism, collectSubModels=True)
+    cached = data.is_cached
+    data = data.persist()
+    try:
+        models = cv.fit(data).subModels
+        score = lambda model, rows: float(evaluator.evaluate(model.transform(rows)))
+        rows = [(setting, fold, score(model, data.where(F.col(fold_col) != fold)), score(model, data.where(F.col(fold_col) == fold)))
+                for fold, settings in enumerate(models) for setting, model in enumerate(settings)]
+    finally:
+        if not cached:
+            data.unpersist()
+    return data.sparkSession.createDataFrame(rows, "setting int, fold int, train_score double, test_score double")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import natural_key
 from ..operators import sinks
 from ..operators import summaries as st
 from ..session import scratch_path
@@ -244,3 +245,18 @@ SELECT season, day, COUNT(*) AS games,
        CAST(SUM(COUNT(*)) OVER (PARTITION BY season ORDER BY day) - COUNT(*) AS BIGINT) AS offset
 FROM {GAMES_SQL} GROUP BY season, day
 """
+
+
+def week_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Games and mean points of each week in the order of the season: numbered
+    weeks by number, then the rounds with a name."""
+    games = st.distinct_rows(read_table(spark, root, "game_scores")).where(F.col("week").isNotNull())
+    points = F.avg(F.col("h_final") + F.col("a_final")).alias("mean_points")
+    return games.groupBy("week").agg(F.count(F.lit(1)).alias("games"), points).orderBy(natural_key(F.col("week")), "week")
+
+
+WEEK_SCHEDULE_SQL = """
+SELECT week, COUNT(*) AS games, AVG(h_final + a_final) AS mean_points
+FROM (SELECT DISTINCT * FROM game_scores) WHERE week IS NOT NULL
+GROUP BY week ORDER BY TRY_CAST(week AS INTEGER) NULLS LAST, week
+"""

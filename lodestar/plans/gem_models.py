@@ -322,3 +322,13 @@ def score_listings(rows: DataFrame, path: str) -> DataFrame:
     """``rows`` with the probability that each is expensive, and the class it makes likelier."""
     p = vector_to_array("probability")[1]
     return PipelineModel.load(path).transform(rows).withColumn("probability", p).withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+
+
+def gem_tree_fold_scores(spark: SparkSession, root: str, depths: tuple[int, ...] = (2, 5, 10)) -> DataFrame:
+    """Error of trees of log price on their own rows and on the fold left out, for
+    each depth and fold; deep trees fall apart from shallow ones here."""
+    tree = DecisionTreeRegressor(seed=SEED)
+    grid = ParamGridBuilder().addGrid(tree.maxDepth, list(depths)).build()
+    scores = md.fold_scores(tree, grid, RegressionEvaluator(metricName="rmse"), _regression_frame(spark, root), folds=FOLDS)
+    depth = F.element_at(F.array(*map(F.lit, depths)), F.col("setting") + 1)
+    return scores.select(depth.alias("depth"), "fold", F.col("train_score").alias("train_rmse"), F.col("test_score").alias("test_rmse"))

@@ -49,3 +49,13 @@ def test_one_late_value_decides_the_type(spark, tmp_path):
     typed = spark.read.parquet(str(tmp_path / "typed" / "parts"))
     assert dict(typed.dtypes) == {"id": "bigint", "size": "double", "week": "string", "note": "string", "none": "string", "long": "string"}
     assert typed.count() == 4 and {r.note for r in typed.collect()} >= {'a, "b"\nc', "x"}
+
+
+def test_compaction_follows_the_size(spark, tmp_path):
+    from lodestar.operators import sinks
+    source = str(tmp_path / "small")
+    spark.range(5000).repartition(9).write.csv(source)
+    for name, size, least, most in (("one", 2**20, 1, 1), ("some", 6000, 3, 5)):
+        sinks.compact_files(spark, source, str(tmp_path / name), schema="id long", file_bytes=size)
+        assert least <= len(list((tmp_path / name).glob("part-*"))) <= most
+        assert spark.read.schema("id long").csv(str(tmp_path / name)).distinct().count() == 5000

@@ -153,3 +153,17 @@ def test_a_loaded_pipeline_scores_alike(spark, tmp_path):
     new = spark.createDataFrame([(None, "a"), (3.0, "b"), (3.0, None), (3.0, "new")], "n double, k string")
     score = lambda model: [r.probability for r in model.transform(new).collect()]
     assert score(PipelineModel.load(str(tmp_path / "model"))) == score(fitted)
+
+
+def test_fold_scores_show_overfitting(spark, sf001):
+    rows = gm.gem_tree_fold_scores(spark, sf001, (2, 12)).collect()
+    assert {(r.depth, r.fold) for r in rows} == {(d, f) for d in (2, 12) for f in range(5)}
+    mean = lambda depth, score: sum(getattr(r, score) for r in rows if r.depth == depth) / 5
+    assert mean(12, "train_rmse") < mean(2, "train_rmse")
+    assert mean(12, "test_rmse") / mean(12, "train_rmse") > mean(2, "test_rmse") / mean(2, "train_rmse")
+
+
+def test_confusion_matrix_with_known_counts(spark):
+    from lodestar.operators.models import confusion_matrix
+    pred = spark.createDataFrame([(0, 0.0)] * 4 + [(0, 1.0)] * 3 + [(1, 1.0)] * 2, "label int, prediction double")
+    assert {tuple(r) for r in confusion_matrix(pred).collect()} == {(0, 0, 4), (0, 1, 3), (1, 0, 0), (1, 1, 2)}

@@ -1,5 +1,7 @@
 """Text operators on invented bodies with missing markers and empty parts."""
 
+from pyspark.sql import functions as F
+
 from lodestar.operators import text as tx
 
 END = "*** END OF THIS BOOK ***"
@@ -42,3 +44,11 @@ def test_word_totals_and_tokens(spark):
     assert totals == {0: 0, 1: 3, 2: 3}
     counts = {r.word: r["count"] for r in tx.word_counts(df, "id", "body").collect()}
     assert counts == {"a": 1, "b": 1, "c": 1, "hello": 2, "world": 1}
+
+
+def test_natural_order(spark):
+    from lodestar.functions.text import natural_key
+    texts = ["", "10", "9", "a", "id1x20", "id1x3", "id10", "id2", "id" + "9" * 25]
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    got = [r.t for r in df.orderBy(natural_key(F.col("t")).asc_nulls_last()).collect()]
+    assert got == ["", "9", "10", "a", "id1x3", "id1x20", "id2", "id10", "id" + "9" * 25, None]
