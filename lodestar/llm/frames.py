@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lodestar.session import scratch_path
 
+#: Whether Spark removes a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -28,10 +30,18 @@ def ascii_lower(text: Column) -> Column:
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a new folder under the shared checkpoint root and
-    read back, so later steps neither recompute it nor depend on one executor."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    read back, so later steps neither recompute it nor depend on one executor.
+
+    Its shuffle files go as soon as it is written, as nothing reads them again.
+    """
+    spark = df.sparkSession
+    path, before = scratch_path(spark, label), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_counted(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:

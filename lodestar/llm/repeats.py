@@ -186,7 +186,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     texts = docs.where(F.octet_length("text") >= length).select(_place().alias("place"), _key().alias("key"), F.col("text").cast("binary").alias("raw"))
     parts = staged(texts.mapInArrow(cut, "place long, key binary, anchor long, whole long, at long, n long")
                    .groupBy("anchor", "whole", "key", "at", "n").agg(F.min("place").alias("place"), F.count("*").alias("times")), "segments")
-    kinds = parts.groupBy("anchor", "whole").agg(F.sum("times").alias("times"), F.min(F.struct("place", "key", "at", "n")).alias("first"))
+    kinds = staged(parts.groupBy("anchor", "whole").agg(F.sum("times").alias("times"), F.min(F.struct("place", "key", "at", "n")).alias("first")), "kinds")
     several = (kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("first.n").alias("windows")).where("kinds > 1")
                .select("anchor", (F.col("windows") > MOST_WINDOWS).alias("crowded")))
     wanted = (kinds.join(several, "anchor").groupBy("first.key", "first.place")
