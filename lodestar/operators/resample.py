@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 
-def hash_uniform(*cols) -> "F.Column":
+def hash_uniform(*cols) -> Column:
     """A uniform number in [0, 1) from a 64-bit hash of the given columns."""
     h = F.xxhash64(*cols)
     return (F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53))
@@ -54,41 +54,42 @@ def bootstrap_mean(df: DataFrame, col: str, replicates: int = 1000, seed: int =
         F.when(F.col("stat") >= F.col("_xbar"), 1.0).otherwise(0.0)).over(everything).alias("tail"))
 
 
-def draw_rows(df: DataFrame, n: int, seed: int = 11, buckets: int = 4096) -> DataFrame:
+def draw_rows(df: DataFrame, n: int, seed: int = 11, bucket_rows: int = 1_000_000) -> DataFrame:
     """Exactly ``n`` rows drawn with replacement, each row equally likely per draw.
 
-    Rows get a hash key from the seed and their content and fall into hash
-    buckets. Bucket sizes and their running offsets give every row a global
-    position without a global sort; draw ``i`` targets position
-    ``floor(u_i * N)``. Only the buckets that some draw lands in are sorted.
-    Rows equal in every column are interchangeable, so ties need no order.
+    Rows fall into buckets by a hash of the seed and their content, about
+    ``bucket_rows`` to each. The sizes of earlier buckets say where each one
+    starts, so a draw of position ``floor(u * rows)`` finds its bucket, and only
+    buckets that some draw lands in are sorted. Equal rows are counted first and
+    travel as one, however many there are. An empty table gives no rows.
     """
-    spark = df.sparkSession
-    cols = df.columns
-    keyed = df.withColumn("_k", F.xxhash64(F.lit(seed), *cols)).withColumn(
-        "_b", F.pmod(F.col("_k"), F.lit(buckets)))
-    sizes = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    # One row holding every non-empty bucket in order: bounded by ``buckets``.
-    table = sizes.agg(F.array_sort(F.collect_list(F.struct("_b", "_size"))).alias("_tab"))
-    table = table.select("_tab", F.aggregate(
-        "_tab", F.lit(0).cast("long"), lambda acc, e: acc + e["_size"]).alias("_total"))
-    table = table.select("_total", F.transform("_tab", lambda e, i: F.struct(
-        e["_b"].alias("b"), e["_size"].alias("size"),
-        F.aggregate(F.slice("_tab", 1, i), F.lit(0).cast("long"),
-                    lambda acc, x: acc + x["_size"]).alias("off"))).alias("_tab"))
-    draws = spark.range(n).select(F.col("id").alias("_draw"))
-    draws = draws.withColumn("_u", hash_uniform(F.lit(seed), F.lit("draw"), F.col("_draw")))
-    located = draws.crossJoin(F.broadcast(table)).withColumn(
-        "_t", F.floor(F.col("_u") * F.col("_total")).cast("long"))
-    below = F.size(F.filter("_tab", lambda e: e["off"] <= F.col("_t")))
-    located = located.withColumn("_hit", F.when(below > 0, F.element_at("_tab", below)))
-    located = located.filter(F.col("_hit").isNotNull())
-    located = located.select("_draw", F.col("_hit.b").alias("_b"),
-                             (F.col("_t") - F.col("_hit.off") + 1).alias("_pos"))
-    hit = keyed.join(located.select("_b").distinct(), "_b", "left_semi")
-    numbered = hit.withColumn("_pos", F.row_number().over(
-        Window.partitionBy("_b").orderBy("_k", *cols)).cast("long"))
-    return numbered.join(located, ["_b", "_pos"]).select(*cols)
+    cols, total = df.columns, df.count()
+    if not total:
+        return df.limit(0)
+    keyed = df.withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(-(-total // bucket_rows))))
+    # One row for each bucket, so that a single task can add up their sizes.
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size")).withColumn(
+        "_start", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+
+    def cell(position: Column) -> Column:
+        return F.floor(position / bucket_rows)
+
+    end = F.col("_start") + F.col("_size")
+    starts = starts.withColumn("_cell", F.explode(F.sequence(cell(F.col("_start")), cell(end - 1))))
+    draws = df.sparkSession.range(n).select(
+        F.floor(hash_uniform(F.lit(seed), F.lit("draw"), F.col("id")) * total).alias("_t"))
+    located = draws.withColumn("_cell", cell(F.col("_t"))).join(starts, "_cell").where(
+        (F.col("_t") >= F.col("_start")) & (F.col("_t") < end)).select("_b", (F.col("_t") - F.col("_start")).alias("_at"))
+    hit = keyed.join(located.select("_b").distinct(), "_b", "left_semi").groupBy("_b", *cols).agg(
+        F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_b").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    rows = hit.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_at"),
+                      F.lit(False).alias("_drawn"), F.struct(*cols).alias("_row"))
+    # In the order of positions, a draw takes the last row that starts at or before it.
+    both = rows.unionByName(located.withColumn("_drawn", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("_b").orderBy("_at", "_drawn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn("_row", F.last("_row", ignorenulls=True).over(so_far)).where("_drawn").select("_row.*")
 
 
 def hash_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42,

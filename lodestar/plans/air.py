@@ -4,6 +4,7 @@ as text with ';' separators and decimal commas, where -200 means no reading."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,17 +102,20 @@ def air_table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_table(df: DataFrame) -> DataFrame:
-    """Column profile in one aggregate pass, one output row per column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(F.col(c)).alias(f"_nn{i}"), F.count_distinct(F.col(c)).alias(f"_nd{i}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
-                     F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-                     F.col("_rows").alias("rows"), F.col(f"_nn{i}").alias("non_null"),
-                     F.col(f"_nd{i}").alias("distinct_values"))
-            for i, c in enumerate(df.columns)]
-    return wide.select(F.inline(F.array(*rows)))
+    """Column profile, one output row per column.
+
+    Each column is read by itself and its equal values are counted together
+    before they are shuffled, so no row is copied for the sake of other columns.
+    """
+    def profile(position: int, name: str) -> DataFrame:
+        values = df.select(F.col(f"`{name}`").alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+        return values.agg(total(F.col("n")).alias("rows"), total(F.when(F.col("v").isNotNull(), F.col("n"))).alias("non_null"),
+                          F.count("v").alias("distinct_values")).select(
+            F.lit(position).alias("position"), F.lit(name).alias("column_name"),
+            F.lit(df.schema[name].dataType.simpleString()).alias("data_type"), "rows", "non_null", "distinct_values")
+
+    return reduce(DataFrame.unionAll, (profile(i, c) for i, c in enumerate(df.columns, 1)))
 
 
 AIR_COLUMNS = [("station_id", "bigint"), ("obs_date", "string"), ("obs_time", "string"),

@@ -107,6 +107,26 @@ def test_draws_from_empty_table(spark):
     assert draw_rows(empty, 5, seed=1).count() == 0
 
 
+def test_draws_over_many_buckets_with_a_frequent_row(spark):
+    """A third of all rows are equal; each row is as likely as any other, NULL or not."""
+    from lodestar.operators.resample import draw_rows
+    rows = [(1, "often")] * 100 + [(i, None if i % 2 else "x") for i in range(2, 202)]
+    df = spark.createDataFrame(rows, "id long, name string").repartition(3)
+    got = draw_rows(df, 30_000, seed=2, bucket_rows=20)
+    assert got.schema.names == ["id", "name"]
+    counts = {(r.id, r.name): r["count"] for r in got.groupBy("id", "name").count().collect()}
+    assert set(counts) == set(rows) and sum(counts.values()) == 30_000
+    assert abs(counts.pop((1, "often")) - 10_000) < 400 and all(50 < c < 160 for c in counts.values())
+
+
+def test_profile_counts_each_column(spark):
+    from lodestar.plans.air import profile_table
+    df = spark.createDataFrame([(1, None), (1, "a"), (None, "a"), (2, "b")], "`a.b` int, c string")
+    facts = lambda t: [(r.position, r.column_name, r.data_type, r.rows, r.non_null, r.distinct_values) for r in profile_table(t).collect()]
+    assert sorted(facts(df)) == [(1, "a.b", "int", 4, 3, 2), (2, "c", "string", 4, 3, 2)]
+    assert sorted(facts(df.limit(0))) == [(1, "a.b", "int", 0, 0, 0), (2, "c", "string", 0, 0, 0)]
+
+
 def test_binned_rate_boundaries(spark):
     df = spark.createDataFrame([(40, 1.0), (41, 0.0), (50, 1.0), (100, 1.0), (101, 1.0), (None, 1.0)],
                                "age int, y double")
