@@ -70,7 +70,10 @@ def banded_distance(item: str, text: str, most: int) -> int | None:
 
 @dataclass
 class Items:
-    """Benchmark texts and an index of the rare q-grams of each."""
+    """Benchmark texts and an index of the rare q-grams of each.
+
+    Texts between blanks are sought as they are, blanks included, so that they
+    only match whole words."""
     ids: list
     texts: list[str]
     edit_rate: float
@@ -81,7 +84,7 @@ class Items:
         common = Counter(chain.from_iterable(g.tolist() for g in own))
         budgets, needs, rows = [], [], []
         for k, g in enumerate(own):
-            budget = min(int(self.edit_rate * len(self.texts[k])), (len(g) - 1) // Q)
+            budget = 0 if self.texts[k][0] == " " else min(int(self.edit_rate * len(self.texts[k])), (len(g) - 1) // Q)
             take = min(len(g), budget * Q + SPARE_GRAMS)
             places = np.array(sorted(range(len(g)), key=lambda i: common[int(g[i])])[:take])
             budgets.append(budget)
@@ -97,6 +100,7 @@ class Items:
     def found(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
         """(text, item, edits) for every item within its budget in a text."""
         budgets, needs, known, first, times, item, place, seen = self.index
+        texts = [f" {t} " for t in texts]
         raws = [codes(t) for t in texts]
         starts = np.cumsum([0] + [len(r) + Q for r in raws])
         hashes = grams(bytes(Q).join(raws))
@@ -120,8 +124,10 @@ class Items:
             low = (key // len(self.ids) - 1) * (budget + 1)
             middle = low + budget + len(self.texts[k]) // 2
             doc = min(max(int(np.searchsorted(starts, middle, "right")) - 1, 0), len(texts) - 1)
-            a = max(0, low - budget - int(starts[doc]))
-            edits = banded_distance(self.texts[k], texts[doc][a:low - int(starts[doc]) + 3 * budget + 2 + len(self.texts[k])], budget)
+            edge = int(self.texts[k][0] != " ")  # the blanks around a text only count for items that have them
+            a = max(edge, low - budget - int(starts[doc]))
+            end = min(len(texts[doc]) - edge, low - int(starts[doc]) + 3 * budget + 2 + len(self.texts[k]))
+            edits = banded_distance(self.texts[k], texts[doc][a:end], budget)
             if edits is not None:
                 best[doc, k] = min(edits, best.get((doc, k), edits))
         return ((doc, k, edits) for (doc, k), edits in best.items())
@@ -133,6 +139,8 @@ def item_blocks(benchmark: DataFrame, edit_rate: float, min_chars: int) -> Itera
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         text = normalized(text)
         if len(text) < min_chars:
+            text = f" {text} "
+        if len(text) < Q:
             continue
         if texts and size + len(text) > BLOCK_CHARS:
             yield Items(ids, texts, edit_rate)
@@ -180,8 +188,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05, min
 
     An item is found if a part of the text equals it but for ``edit_rate`` of its
     characters; case and white space don't count. Items under ``min_chars``
-    characters say nothing about where a text comes from and are left out, as
-    are NULL ones. Repeated rows give repeated results.
+    characters must occur unchanged and as whole words. Those under ten are
+    everyday words that say nothing about where a text comes from; they are left
+    out, as are NULL ones. NULL texts count as empty. Repeated rows give repeated
+    results.
     """
     found = [docs.select("doc_id", hit.alias("hits")).select("doc_id", F.inline("hits")) for hit in _hits(benchmark, edit_rate, min_chars)]
     if not found:

@@ -56,3 +56,14 @@ def test_several_blocks_of_items(spark, monkeypatch):
     got = {(r.doc_id, r.item_id) for r in d.overlaps(docs, benchmark).collect() if not r.edits}
     assert got == {(i, i) for i in range(4)}
     assert [r.doc_id for r in d.without_benchmark(docs, benchmark).collect()] == [9]
+
+
+def test_short_items_must_match_whole_words(spark):
+    """Questions under 40 characters, made up for the test, at every place of a text."""
+    items = spark.createDataFrame([(1, "Who wrote Middlemarch"), (2, "7 times 8"), (3, "is it so 1"), (4, "yes"), (5, None), (6, " ")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "who wrote\nMIDDLEMARCH"), (2, "Tell me who wrote Middlemarch now"), (3, "who wrote Middlemarches"), (4, "who wrote Middlemerch"),
+        (5, "xwho wrote Middlemarch"), (6, "yes"), (7, None), (8, "and is it so 1"), (9, "is it so 12"), (10, "")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in d.overlaps(docs, items).collect()}
+    assert found == {(1, 1, 0), (2, 1, 0), (8, 3, 0)}
+    assert {r.doc_id for r in d.without_benchmark(docs, items).collect()} == {3, 4, 5, 6, 7, 9, 10}
