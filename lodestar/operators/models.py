@@ -6,18 +6,24 @@ Training sets are persisted while a grid is tuned and released afterwards.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 
 def assemble(df: DataFrame, columns: Sequence[Column], names: Sequence[str], label: Column | None = None,
              keep: Sequence[str] = ()) -> DataFrame:
@@ -90,20 +96,127 @@ class PreparedFeatures(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 
 def cross_validate(estimator: Estimator, grid: list, evaluator: Evaluator, train: DataFrame,
-                   fold_col: str = "fold", folds: int = 5, parallelism: int = 8):
+                   fold_col: str = "fold", folds: int = 5, parallelism: int = 8) -> CrossValidatorModel:
     """Score every setting by k-fold CV on ``train`` and refit the best.
 
-    Returns the fitted CrossValidatorModel; ``avgMetrics`` follows ``grid``.
+    Returns the fitted CrossValidatorModel; ``avgMetrics`` follows ``grid``. Trees
+    and forests that differ only in depth or number of trees are grown once a fold.
     """
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol=fold_col, numFolds=folds, parallelism=parallelism)
-    if train.is_cached:  # the caller's cache stays
-        return cv.fit(train)
-    cached = train.persist()
+    cached = train.is_cached  # the caller's cache stays
+    train = train.persist()
     try:
-        return cv.fit(cached)
+        rows = _gathered(train)
+        if estimator.hasParam("maxDepth") and evaluator.hasParam("predictionCol") and evaluator.getOrDefault("metricName") != "logLoss":
+            return _cross_validate_trees(estimator, grid, evaluator, rows, fold_col, folds, parallelism)
+        return CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol=fold_col,
+                              numFolds=folds, parallelism=parallelism).fit(rows)
     finally:
-        cached.unpersist()
+        if not cached:
+            train.unpersist()
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more partitions than their number calls for.
+
+    Every partition sends statistics of all tree nodes in each step of a fit, and
+    several fits run at once, so many small partitions cost more than they help.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(1, min(cores, math.ceil(count / 50_000)), math.ceil(count / 2_000_000)))
+
+
+def _cross_validate_trees(estimator: Estimator, grid: list, evaluator: Evaluator, train: DataFrame,
+                          fold_col: str, folds: int, parallelism: int) -> CrossValidatorModel:
+    """A tree grown to depth 9 holds the one of depth 5 in its upper levels, and 40
+    trees hold 20, so only the largest of such settings is fitted in each fold."""
+    spark = train.sparkSession
+    seen = {row[0] for row in train.select(fold_col).distinct().collect()}
+    if seen != set(range(folds)):
+        raise ValueError(f"every fold from 0 to {folds - 1} needs rows, and no others may occur; found {seen}")
+    sized = [p for p in ("maxDepth", "numTrees") if estimator.hasParam(p)]
+    sizes = [tuple(estimator.copy(setting).getOrDefault(p) for p in sized) for setting in grid]
+    families: dict[frozenset, list[int]] = {}
+    for i, setting in enumerate(grid):
+        families.setdefault(frozenset((p.name, v) for p, v in setting.items() if p.name not in sized), []).append(i)
+    scores = np.zeros((folds, len(grid)))
+
+    def score(task: tuple[int, list[int]]) -> None:
+        fold, members = task
+        largest = {estimator.getParam(p): max(sizes[i][k] for i in members) for k, p in enumerate(sized)}
+        model = estimator.copy({**grid[members[0]], **largest}).fit(train.where(F.col(fold_col) != fold))
+        answers = smaller_predictions(model, train.where(F.col(fold_col) == fold), [sizes[i] for i in members]).persist()
+        for k, i in enumerate(members):
+            scores[fold, i] = evaluator.evaluate(answers.withColumn(evaluator.getOrDefault("predictionCol"), F.col("predictions")[k]))
+        answers.unpersist()
+
+    with ThreadPool(parallelism) as pool:
+        pool.map(inheritable_thread_target(spark)(score), [(fold, members) for fold in range(folds) for members in families.values()], 1)
+    means = scores.mean(axis=0)
+    best = int(means.argmax() if evaluator.isLargerBetter() else means.argmin())
+    return CrossValidatorModel(estimator.fit(train, grid[best]), means.tolist())
+
+
+def smaller_predictions(model: Model, rows: DataFrame, sizes: Sequence[tuple[int, ...]]) -> DataFrame:
+    """``rows`` with ``predictions``: for each (depth, number of trees) of ``sizes``,
+    what ``model`` predicts when cut to that depth and to its first trees.
+
+    The number of trees is left out for a single tree.
+    """
+    depths = sorted({size[0] for size in sizes})
+    starts, votes = _leaf_votes(model, depths)
+    classes = model.hasParam("probabilityCol")
+
+    @F.pandas_udf("array<double>")
+    def predicted(leaves):
+        at = np.stack(leaves.to_numpy()).astype(np.int64) + starts if len(leaves) else np.empty((0, len(starts)), np.int64)
+        found = []
+        for depth, *trees in sizes:
+            total = votes[depths.index(depth)][at[:, :trees[0] if trees else 1]].sum(axis=1)
+            found.append(total.argmax(axis=1) if classes else total[:, 0] / (trees[0] if trees else 1))
+        return leaves.__class__(list(np.stack(found, axis=1).astype(float)))
+
+    leaf = "_leaf"
+    one = not hasattr(model, "trees")
+    placed = model.copy({model.leafCol: leaf}).transform(rows)
+    return placed.select(*rows.columns, predicted(F.array(leaf) if one else vector_to_array(leaf)).alias("predictions"))
+
+
+def _leaf_votes(model: Model, depths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each tree's leaves start, and every leaf's vote for each of ``depths``.
+
+    A vote holds the share of each class, or the mean label. It is that of the node
+    above the leaf where a tree of that depth ends.
+    """
+    spark = SparkSession.active()
+    path = scratch_path(spark, "trees")
+    model.save(path)
+    table = spark.read.parquet(f"{path}/data")
+    table = table.select("treeID", "nodeData.*") if "treeID" in table.columns else table.withColumn("treeID", F.lit(0))
+    nodes = table.select("treeID", "id", "leftChild", "rightChild", "prediction", "impurityStats").toPandas().sort_values(["treeID", "id"])
+    tree, own = nodes["treeID"].to_numpy(), np.arange(len(nodes))
+    root = np.searchsorted(tree, tree)
+    left, right = nodes["leftChild"].to_numpy() + root, nodes["rightChild"].to_numpy() + root
+    leaf, answer = nodes["leftChild"].to_numpy() < 0, nodes["prediction"].to_numpy()
+    levels = [np.unique(root)]
+    while len(inner := levels[-1][~leaf[levels[-1]]]):
+        levels.append(np.concatenate([left[inner], right[inner]]))
+    if model.hasParam("probabilityCol"):
+        value = np.stack(nodes["impurityStats"].to_numpy())
+        value = value / np.maximum(value.sum(axis=1, keepdims=True), 1e-300)
+    else:
+        value = answer[:, None]
+    votes = []
+    for depth in depths:
+        ends, end = leaf.copy(), own.copy()
+        for level, at in reversed(list(enumerate(levels))):  # like a fit, joins leaves that agree
+            a, b = left[at], right[at]
+            ends[at] |= (level >= depth) | (~leaf[at] & ends[a] & ends[b] & (answer[a] == answer[b]))
+        for at in levels:
+            inner = at[~leaf[at]]
+            for child in (left[inner], right[inner]):
+                end[child] = np.where(ends[end[inner]], end[inner], child)
+        votes.append(value[end[leaf]])
+    return np.searchsorted(tree[leaf], np.unique(tree)), np.stack(votes)
 
 
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -167,3 +167,53 @@ def test_confusion_matrix_with_known_counts(spark):
     from lodestar.operators.models import confusion_matrix
     pred = spark.createDataFrame([(0, 0.0)] * 4 + [(0, 1.0)] * 3 + [(1, 1.0)] * 2, "label int, prediction double")
     assert {tuple(r) for r in confusion_matrix(pred).collect()} == {(0, 0, 4), (0, 1, 3), (1, 0, 0), (1, 1, 2)}
+
+
+def _noisy_rows(spark):
+    """Made-up points whose label follows two of three features, with noise."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+    x = [(F.xxhash64("id", F.lit(k)) % 1000 / 1000).alias(f"x{k}") for k in range(4)]
+    rows = spark.range(0, 1500, 1, 1).select("id", *x)
+    label = F.when(F.col("x0") + F.col("x1") * F.col("x1") + F.col("x3") / 2 > 0.3, 1.0).otherwise(0.0)
+    return rows.select((F.col("id") % 5).cast("int").alias("fold"), label.alias("label"), array_to_vector(F.array("x0", "x1", "x2")).alias("features"))
+
+
+@pytest.mark.parametrize("kind", ["tree class", "tree value", "forest class", "forest value"])
+def test_tuned_trees_score_like_separate_fits(spark, kind):
+    """With fewer fits: one a fold for all depths."""
+    from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+    from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    from lodestar.operators.models import cross_validate
+    fits = []
+    base = {"tree class": DecisionTreeClassifier, "tree value": DecisionTreeRegressor,
+            "forest class": RandomForestClassifier, "forest value": RandomForestRegressor}[kind]
+
+    class Counted(base):
+        def _fit(self, rows):
+            fits.append(self.getMaxDepth())
+            return super()._fit(rows)
+
+    model = Counted(seed=3, **({"numTrees": 7} if "forest" in kind else {}))
+    grid = ParamGridBuilder().addGrid(model.maxDepth, [1, 3, 6]).addGrid(model.minInstancesPerNode, [1, 8]).build()
+    judge = MulticlassClassificationEvaluator(metricName="accuracy") if "class" in kind else RegressionEvaluator(metricName="mse")
+    rows = _noisy_rows(spark).persist()
+    tuned = cross_validate(model, grid, judge, rows)
+    assert sorted(fits)[:-1].count(6) >= 9 and len(fits) == 11
+    separate = CrossValidator(estimator=model, estimatorParamMaps=grid, evaluator=judge, foldCol="fold", numFolds=5, parallelism=8).fit(rows)
+    rows.unpersist()
+    assert tuned.avgMetrics == pytest.approx(separate.avgMetrics, rel=1e-9)
+    assert tuned.bestModel.toDebugString.split("\n", 1)[1] == separate.bestModel.toDebugString.split("\n", 1)[1]
+
+
+def test_the_first_trees_of_a_forest_are_a_smaller_forest(spark):
+    from pyspark.ml.regression import RandomForestRegressor
+    from lodestar.operators.models import smaller_predictions
+    rows = _noisy_rows(spark)
+    forest = RandomForestRegressor(numTrees=5, maxDepth=4, seed=3).fit(rows)
+    got = smaller_predictions(forest, rows.limit(40), [(4, 2), (4, 5)]).collect()
+    for r in got:
+        each = [tree.predict(r.features) for tree in forest.trees]
+        assert r.predictions == pytest.approx([sum(each[:2]) / 2, sum(each) / 5])
