@@ -105,7 +105,7 @@ def cross_validate(estimator: Estimator, grid: list, evaluator: Evaluator, train
     cached = train.is_cached  # the caller's cache stays
     train = train.persist()
     try:
-        rows = _gathered(train)
+        rows = _gathered(train, _statistics(estimator, grid))
         if estimator.hasParam("maxDepth") and evaluator.hasParam("predictionCol") and evaluator.getOrDefault("metricName") != "logLoss":
             return _cross_validate_trees(estimator, grid, evaluator, rows, fold_col, folds, parallelism)
         return CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol=fold_col,
@@ -115,14 +115,22 @@ def cross_validate(estimator: Estimator, grid: list, evaluator: Evaluator, train
             train.unpersist()
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
+def _statistics(estimator: Estimator, grid: list) -> int:
+    """Bins of all nodes in the lowest level of a tree, for each feature."""
+    if not estimator.hasParam("maxDepth"):
+        return 0
+    return max(2 ** e.getOrDefault("maxDepth") * e.getOrDefault("maxBins") for e in map(estimator.copy, grid))
+
+
+def _gathered(rows: DataFrame, least: int = 0) -> DataFrame:
     """``rows`` in no more partitions than their number calls for.
 
     Every partition sends statistics of all tree nodes in each step of a fit, and
-    several fits run at once, so many small partitions cost more than they help.
+    several fits run at once, so partitions with fewer rows than such statistics
+    (``least``) cost more than they help.
     """
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(1, min(cores, math.ceil(count / 50_000)), math.ceil(count / 2_000_000)))
+    return rows.coalesce(max(1, min(cores, math.ceil(count / max(50_000, least))), math.ceil(count / 2_000_000)))
 
 
 def _cross_validate_trees(estimator: Estimator, grid: list, evaluator: Evaluator, train: DataFrame,
