@@ -130,7 +130,7 @@ def _classifier_frame(spark: SparkSession, root: str, drop_first: bool = False)
     dum, dum_names = _dummies(drop_first)
     g = rs.hash_folds(rs.hash_split(g, "listing_id", 0.2, SEED), "listing_id", FOLDS, SEED)
     return md.assemble(g, num + dum, list(NUMERIC) + dum_names, F.col("expensive").cast("double"),
-                       keep=["listing_id", "split", "fold"])
+                       keep=["split", "fold"]).select("split", "fold", "label", "features")
 
 
 def gem_tree_grid_search(spark: SparkSession, root: str) -> DataFrame:
