@@ -4,7 +4,9 @@ expensive/not classifier, tuned by hashed cross-validation folds."""
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
@@ -161,14 +163,19 @@ def _candidates():
 
 def _tuned(spark: SparkSession, root: str, families=None):
     data = _classifier_frame(spark, root, drop_first=True).persist()
-    train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
+    train, test = data.filter(F.col("split") == "train").persist(), data.filter(F.col("split") == "test")
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    out = []
-    for name, est, grid in _candidates():
-        if families and name not in families:
-            continue
+    chosen = [c for c in _candidates() if not families or c[0] in families]
+
+    def tune(candidate):
+        name, est, grid = candidate
         cv = md.cross_validate(est, grid, evaluator, train)
-        out.append((name, max(cv.avgMetrics), cv.bestModel))
+        return name, max(cv.avgMetrics), cv.bestModel
+
+    # The many short steps of logistic regression leave cores to the forests.
+    with ThreadPool(len(chosen)) as pool:
+        out = pool.map(inheritable_thread_target(spark)(tune), chosen, 1)
+    train.unpersist()
     return out, test, data
 
 
