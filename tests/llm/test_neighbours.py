@@ -1,4 +1,4 @@
-"""Graph search against all pairs. Vectors are made up."""
+"""Search in an index against all pairs. Vectors are made up."""
 
 import numpy as np
 import pytest
@@ -51,3 +51,23 @@ def test_copies_and_odd_vectors(spark):
 def test_few_vectors(spark, n):
     rows = [(50 * i, [1.0, float(i)], "") for i in range(n)]
     assert found(spark, rows) == {q: v for q, v in brute(rows).items() if v}
+
+
+def test_only_queries_are_copied_to_cells(spark, monkeypatch):
+    """Every vector is in one cell, also with cells dealt out to several tasks; a search opens
+    as many cells as scattered vectors need and few where vectors lie in tight groups."""
+    monkeypatch.setattr(neighbours, "CELL", 50)
+    monkeypatch.setattr(neighbours, "MOST", 40)
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(20, 16))
+    needed = []
+    for spread in (0.02, 5.0):
+        rows = [(i, (centres[i % 20] + spread * rng.normal(size=16)).astype("f4").tolist(), "x") for i in range(2001)]
+        nodes = spark.createDataFrame(rows, SCHEMA).select(F.col("vec_id").alias("node"), neighbours.packed(F.col("embedding")).alias("unit"))
+        indexed, found_centres = neighbours.in_cells(nodes)
+        assert indexed.count() == indexed.select("node").distinct().count() == 2001 and len(found_centres) == 40
+        needed.append(neighbours.cells_needed(indexed, nodes.where("node % 50 = 0"), found_centres, 5))
+        right, mine = brute(rows), found(spark, rows)
+        assert mine.keys() == right.keys()
+        assert np.mean([len(set(mine[q]) & set(right[q])) / 5 for q in right]) >= 0.9
+    assert needed[0] <= 10 < needed[1] <= 40
