@@ -59,3 +59,21 @@ def test_compaction_follows_the_size(spark, tmp_path):
         sinks.compact_files(spark, source, str(tmp_path / name), schema="id long", file_bytes=size)
         assert least <= len(list((tmp_path / name).glob("part-*"))) <= most
         assert spark.read.schema("id long").csv(str(tmp_path / name)).distinct().count() == 5000
+
+
+def test_many_tasks_write_one_large_file(spark, tmp_path):
+    from lodestar.operators import sinks
+    source, dest = str(tmp_path / "small"), tmp_path / "joined"
+    rows = spark.range(5000).selectExpr("id", "if(id % 7 = 0, null, concat(' é, \"', id)) AS note")
+    rows.repartition(9).write.csv(source)
+    group = "joining"
+    spark.sparkContext.setJobGroup(group, group)
+    sinks.compact_files(spark, source, str(dest), files=1, schema="id long, note string", file_bytes=6000)
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert min(tasks) > 1
+    assert [f.name for f in dest.iterdir() if f.name[0] not in "._"] == ["part-00000.csv"]
+    back = spark.read.schema("id long, note string").csv(str(dest))
+    assert sorted(back.collect()) == sorted(spark.read.schema("id long, note string").csv(source).collect())
+    assert back.count() == 5000
