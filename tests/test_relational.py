@@ -36,6 +36,25 @@ def test_chunked_files(spark, tmp_path):
     assert len(files) == len(counts)
 
 
+def test_chunks_hold_the_lines_that_spark_writes(spark, tmp_path):
+    keys = ["a/b=c", "é %", "", None, "x"]
+    rows = [(keys[i % 5], i, [None, "", " pad ", 'q"u,o', "back\\slash", "é", "#x"][i % 7]) for i in range(700)] + [("x", None, None)]
+    df = spark.createDataFrame(rows, "key string, t long, v string")
+    out, plain = str(tmp_path / "chunks"), str(tmp_path / "plain")
+    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    sinks.write_chunked(df, out, "key", [F.col("t")], F.floor(F.col("t") / 100), rows=50, columns=["t", "v"], options=options)
+    df.select("t", "v").write.options(**options).csv(plain)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(r.value for r in spark.read.text(plain).collect())
+    back = spark.read.schema("t long, v string, device string, chunk_no long").csv(out)
+    known = back.where("t is not null").select("t", "device", "chunk_no").collect()
+    assert len(known) == 700 and all(r.device == (keys[r.t % 5] or None) for r in known)
+    assert all(r.chunk_no == (r.t // 5 + (r.t % 5 == 4)) // 50 for r in known)
+    names = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f != "_SUCCESS"]
+    assert len(names) == 15 and all(n.endswith(".csv") for n in names)  # no checksum files, which cost as much again
+    first = next(n for n in names if "device=x" in n and "chunk_no=1" in n)
+    assert [int(line.split(",")[0]) for line in open(first, encoding="utf-8")] == sorted(range(249, 499, 5))
+
+
 def test_json_sink_keeps_structs(spark, tmp_path):
     df = spark.createDataFrame([(1, (2, "a"))], "id long, w struct<n:long,s:string>")
     out = str(tmp_path / "j")
