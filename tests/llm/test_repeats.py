@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from lodestar.llm import repeats
+from lodestar.llm import queries, repeats
 
 L = 130
 
@@ -58,6 +58,30 @@ def test_same_bytes_stay(spark, monkeypatch, crowd, keep_first):
         assert cut.n_removed == len((text or "").encode()) - len(kept) and cut.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+@pytest.mark.parametrize("crowd, keep_first", [(200_000, False), (200_000, True), (50, False)])
+def test_shorter_repeats_are_counted_but_stay(spark, monkeypatch, crowd, keep_first):
+    monkeypatch.setattr(repeats, "MOST_WINDOWS", crowd)
+    rows = made_up()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.cut for r in repeats.remove_repeats(docs, 2 * L, keep_first, notice=L).collect()}
+    removed, noticed = expected(rows, 2 * L, keep_first), expected(rows, L, keep_first)
+    for (i, text), (kept, runs), (rest, _) in zip(rows, removed, noticed):
+        assert (bytes(got[i].kept), got[i].n_spans, got[i].n_repeated) == (kept, runs, len((text or "").encode()) - len(rest)), i
+    assert any(c.n_repeated and not c.n_removed for c in got.values())
+
+
+def test_passage_of_fifty_words_is_reported(spark, tmp_path):
+    """The two documents are made up and share 55 words, fewer than 400 bytes."""
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    passage = text(55)
+    rows = [(1, f"{text(90)} {passage} {text(70)}"), (2, f"{text(40)} {passage} {text(99)}"), (3, text(200))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.repeated_strings_removed(spark, str(tmp_path)).collect()}
+    assert [got[i].n_removed for i in (1, 2, 3)] == [0, 0, 0]
+    assert [got[i].n_repeated >= len(passage) for i in (1, 2, 3)] == [True, True, False] and got[3].n_repeated == 0
+
+
 def test_repeated_rows_and_no_rows(spark):
     text = "".join(random.Random(1).choices("abcdefgh ", k=500))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text[:300])], "doc_id long, text string")
