@@ -1,6 +1,8 @@
 """Physical-plan properties: pushed filters, pruned reads, no Python nodes in
 built-in jobs, one shared input shuffle in the bucketed scans."""
 
+import re
+
 import pytest
 
 from lodestar.plans import accel, air, baseball, books, football, gems
@@ -32,3 +34,11 @@ def test_scan_branches_share_one_shuffle(spark, sf001, job):
 
 def test_chapters_are_cut_without_a_shuffle(spark, sf001):
     assert "Exchange" not in _executed(books.book_chapters(spark, sf001))
+
+
+def test_repeated_readings_are_dropped_after_the_shuffle(spark, sf001):
+    """Dropping them in each input split would keep the whole split in memory."""
+    plan = accel.accel_device_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan.rpartition("Exchange")[2]
+    shares = int(re.search(r", (\d+)\), REPARTITION_BY_NUM", plan)[1])
+    assert shares >= 3 * spark.sparkContext.defaultParallelism

@@ -71,3 +71,17 @@ def test_sections_on_invented_text(spark):
     assert [(r.section_no, r.heading) for r in out] == [(1, "CHAPTER I."), (2, "CHAPTER II. Two")]
     assert out[0].text == "The chapter word inside.\nCHAPTERS are not"
     assert out[1].text == "second  body"
+
+
+def test_device_summary_counts_equal_rows_once(spark, tmp_path):
+    """Made-up readings: equal rows count once, also with NULLs; other text is another row."""
+    schema = accel.FEED_SCHEMA + ", arrival_ts string"
+    rows = [("1.0", "a", "3", "4", "0", "2031-01-01"), ("1.0", "a", "3", "4", "0", "2031-01-01"),
+            ("1.0", "a", "3.0", "4", "0", "2031-01-01"), ("1.0", "a", None, "4", "0", None),
+            ("1.0", "a", None, "4", "0", None), (None, None, "NaN", "", "0", "2031-01-01")]
+    for name, some in (("some", rows), ("none", [])):
+        made = spark.createDataFrame(some, schema).withColumn("arrival_ts", F.col("arrival_ts").cast("timestamp"))
+        made.write.parquet(str(tmp_path / name / "accel_samples.parquet"))
+    found = accel.accel_device_summary(spark, str(tmp_path / "some")).orderBy("pid").collect()
+    assert [tuple(r) for r in found] == [(None, 1, 0, None, None, None, None), ("a", 3, 2, 5.0, 0.0, 5.0, 5.0)]
+    assert accel.accel_device_summary(spark, str(tmp_path / "none")).collect() == []
